@@ -94,11 +94,17 @@ def _feature_store_copies(spark: SparkSession, root: str, out: str) -> tuple[str
     return offline, online
 
 
-def build_job_features(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30,
+def build_job_features(spark: SparkSession, root: str, as_of=None, days: int = 30,
                        version: int = 1) -> DataFrame:
-    """Job features over a trailing window of stored daily metrics, upserted into both feature stores."""
+    """Job features over a trailing window of stored daily metrics, upserted into both feature stores.
+
+    Without ``as_of`` the window ends at the latest stored day.
+    """
     out = new_work_dir(spark, "job_features")
-    new = features.build_job_features(_t(spark, root, "daily_job_stats"), as_of, days, version)
+    stats = _t(spark, root, "daily_job_stats")
+    if as_of is None:
+        as_of = stats.agg(F.max("day").alias("d")).first()["d"]
+    new = features.build_job_features(stats, as_of, days, version)
     new.write.mode("overwrite").parquet(f"{out}/computed")
     computed = spark.read.parquet(f"{out}/computed")
     offline, online = _feature_store_copies(spark, root, out)
