@@ -211,7 +211,8 @@ def append_predictions(batch: DataFrame, table_path: str, existing: DataFrame |
     first = first.persist()
     added = first.count()
     if added:
-        first.select(*batch.columns).write.mode("append").partitionBy("model_version").parquet(table_path)
+        (first.select(*batch.columns).hint("rebalance", "model_version").write.mode("append")
+         .partitionBy("model_version").parquet(table_path))
     first.unpersist()
     return added
 
