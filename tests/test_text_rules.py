@@ -73,6 +73,6 @@ def test_snippet_tail_rules(spark):
     tail = [""] * 3 + [f"line number {i} of the tail" for i in range(120)]
     got = _one(spark, log_snippet, _log(tail))
     assert got.split("\n")[0] == "line number 20 of the tail"
-    huge = [f"error-free {i} " + "z" * 100 for i in range(40)]
+    huge = [f"all good {i} " + "z" * 100 for i in range(40)]
     cut = _one(spark, log_snippet, _log(huge))
     assert cut.endswith("\n... (truncated)") and len(cut) == 2000 + len("\n... (truncated)")
