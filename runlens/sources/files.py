@@ -21,4 +21,5 @@ def flat_for_csv(df: DataFrame) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header; quotes are doubled so any text round-trips."""
     (flat_for_csv(df).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
