@@ -12,16 +12,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runlens.functions.columns import finite, run_id, run_id_or_file
 
 JOB_STATUSES_BUILT = ("success", "failed")
 
 
+def present_fields(c: F.Column, dtype: T.DataType) -> F.Column:
+    """Number of non-null leaf fields of a value (a null struct has none)."""
+    if isinstance(dtype, T.StructType):
+        return sum((present_fields(c[f.name], f.dataType) for f in dtype.fields), F.lit(0))
+    return c.isNotNull().cast("int")
+
+
 def _pick_per_key(df: DataFrame, key: str, order: str, latest: bool) -> DataFrame:
-    pick = F.max_by if latest else F.min_by
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(key).agg(pick(row, F.col(order)).alias("_row")).select("_row.*")
+    """One row per key, deterministic whatever the partitioning.
+
+    Copies fetched at the same instant should be identical; when they are not,
+    the copy with the most of the selected fields present wins, then the one
+    with the smaller row hash. Only the selected columns are read.
+    """
+    cols = df.columns
+    row = F.struct(*[F.col(c) for c in cols])
+    filled = sum((present_fields(F.col(f.name), f.dataType) for f in df.schema.fields
+                  if f.name not in (key, order)), F.lit(0))
+    tiebreak = F.xxhash64(*[F.col(c) for c in cols])
+    if latest:
+        rank = F.struct(F.col(order), filled, -tiebreak)
+        picked = F.max_by(row, rank)
+    else:
+        rank = F.struct(F.col(order), -filled, tiebreak)
+        picked = F.min_by(row, rank)
+    return df.groupBy(key).agg(picked.alias("_row")).select("_row.*")
 
 
 def latest_per_key(df: DataFrame, key: str = "id", order: str = "fetched_at") -> DataFrame:

@@ -12,29 +12,44 @@ from __future__ import annotations
 FINITE_DURATION = "CASE WHEN isnan(duration) OR isinf(duration) THEN NULL ELSE duration END"
 UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
 
-LATEST_JOBS = """
-latest_jobs AS (
-  SELECT * FROM ci_job_records
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
-)"""
 
-LATEST_RUNS = """
-latest_runs AS (
-  SELECT * FROM ci_runs
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+# Leaf fields of the nested run record in job records.
+STRUCT_LEAVES = {"pipeline": [f"pipeline.{f}" for f in ("id", "iid", "project_id", "sha", "ref", "status", "source",
+                                                        "created_at", "updated_at", "web_url")]}
+
+
+def pick_cte(name: str, table: str, columns: list[str], latest: bool = True) -> str:
+    """One row per id: latest (or first) fetch, then the copy with the most of ``columns`` present."""
+    leaves = [leaf for c in columns if c not in ("id", "fetched_at") for leaf in STRUCT_LEAVES.get(c, [c])]
+    filled = " + ".join(f"CAST({c} IS NOT NULL AS INT)" for c in leaves) or "0"
+    direction = "DESC" if latest else "ASC"
+    cols = ", ".join(dict.fromkeys(["id", "fetched_at", *columns]))
+    return f"""
+{name} AS (
+  SELECT {cols} FROM {table}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at {direction}, ({filled}) DESC) = 1
 )"""
 
-RAW_JOBS = f"""
-first_jobs AS (
-  SELECT * FROM ci_job_records
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1
-), raw_jobs AS (
+
+NORM_JOB_COLUMNS = ["pipeline", "pipeline_id", "stage", "duration", "status", "retry", "failure_reason", "name"]
+RUN_COLUMNS = ["project_id", "status", "web_url", "updated_at", "created_at", "finished_at"]
+RAW_JOB_COLUMNS = ["pipeline", "pipeline_id", "project_id", "name", "created_at", "status", "duration", "retry",
+                   "failure_reason"]
+
+
+def latest_jobs(columns: list[str]) -> str:
+    return pick_cte("latest_jobs", "ci_job_records", columns)
+
+
+LATEST_RUNS = pick_cte("latest_runs", "ci_runs", RUN_COLUMNS)
+
+RAW_JOBS = pick_cte("first_jobs", "ci_job_records", RAW_JOB_COLUMNS, latest=False) + """, raw_jobs AS (
   SELECT * FROM first_jobs
   WHERE coalesce(pipeline.id, pipeline_id) IN (SELECT id FROM ci_runs)
 )"""
 
 NORMALIZED_JOBS = f"""
-{LATEST_JOBS}, norm_jobs AS (
+{latest_jobs(NORM_JOB_COLUMNS)}, norm_jobs AS (
   SELECT coalesce(pipeline.id, pipeline_id, 0) AS pipeline_id, id AS job_id,
          coalesce(stage, 'unknown') AS stage, coalesce({FINITE_DURATION}, 0.0) AS duration_sec,
          status, coalesce(retry, 0) AS retries, failure_reason AS error_text, name AS job_name
@@ -87,12 +102,12 @@ FROM d GROUP BY project_id, job_name, day
 NORMALIZE_JOBS = f"WITH {NORMALIZED_JOBS.strip()} SELECT * FROM norm_jobs"
 
 NORMALIZE_RUNS = f"""
-WITH {LATEST_RUNS.strip()}
+WITH {pick_cte("latest_runs", "ci_runs", ["status", "web_url", "updated_at", "created_at", "finished_at"]).strip()}
 SELECT id AS run_id, status, web_url, coalesce(updated_at, created_at, finished_at) AS ts FROM latest_runs
 """
 
 LATEST_JOB_STATE = f"""
-WITH {LATEST_JOBS.strip()}
+WITH {latest_jobs(["project_id", "pipeline", "pipeline_id", "landing_file", "name", "stage", "status", "duration", "failure_reason", "retry", "created_at"]).strip()}
 SELECT id, project_id,
        coalesce(pipeline.id, pipeline_id,
                 TRY_CAST(nullif(regexp_extract(landing_file, 'jobs_(\\d+)', 1), '') AS BIGINT)) AS run_id,
@@ -101,7 +116,7 @@ FROM latest_jobs
 """
 
 JOB_FLAGS = f"""
-WITH {LATEST_JOBS.strip()}
+WITH {latest_jobs(["status", "duration"]).strip()}
 SELECT id AS job_id, coalesce(status IN ('failed', 'canceled'), false) AS is_failed,
        coalesce({FINITE_DURATION} > 300, false) AS is_slow
 FROM latest_jobs
@@ -132,7 +147,7 @@ FROM norm_jobs WHERE error_text IS NOT NULL AND error_text <> '' GROUP BY pipeli
 """
 
 RUN_BUCKET_METRICS = f"""
-WITH {LATEST_JOBS.strip()}, {LATEST_RUNS.strip()}, j AS (
+WITH {latest_jobs(["pipeline", "pipeline_id", "stage", "status", "duration", "retry"]).strip()}, {pick_cte("latest_runs", "ci_runs", ["status"]).strip()}, j AS (
   SELECT coalesce(pipeline.id, pipeline_id) AS run_id,
          CASE WHEN lower(stage) LIKE '%build%' OR lower(stage) LIKE '%pre%' THEN 'build'
               WHEN lower(stage) LIKE '%test%' THEN 'test'
@@ -263,7 +278,7 @@ FROM long JOIN f USING (metric) WHERE value < lower OR value > upper
 # Failure reports -------------------------------------------------------------------------
 
 CLASSIFY_ERRORS = f"""
-WITH {LATEST_JOBS.strip()}, t AS (SELECT id, failure_reason, lower(failure_reason) AS r FROM latest_jobs)
+WITH {latest_jobs(["failure_reason"]).strip()}, t AS (SELECT id, failure_reason, lower(failure_reason) AS r FROM latest_jobs)
 SELECT id AS job_id, failure_reason,
   CASE WHEN r LIKE '%timeout%' OR r LIKE '%timed out%' THEN 'timeout'
        WHEN r LIKE '%no module%' OR r LIKE '%cannot import%' OR r LIKE '%importerror%' THEN 'missing_library'
@@ -282,7 +297,7 @@ FROM t
 """
 
 TOP_FAILING_JOBS = f"""
-WITH {LATEST_JOBS.strip()}, c AS (
+WITH {latest_jobs(["project_id", "status", "name"]).strip()}, c AS (
   SELECT project_id, name AS job_name, CAST(count(*) AS BIGINT) AS fails FROM latest_jobs
   WHERE status = 'failed' AND name IS NOT NULL GROUP BY project_id, name
 )
@@ -292,7 +307,7 @@ SELECT project_id, CAST(rank AS INT) AS rank, job_name, fails FROM (
 """
 
 TOP_FAILURE_REASONS = f"""
-WITH {LATEST_JOBS.strip()}, c AS (
+WITH {latest_jobs(["project_id", "status", "failure_reason"]).strip()}, c AS (
   SELECT project_id, coalesce(failure_reason, 'unknown') AS reason, CAST(count(*) AS BIGINT) AS n
   FROM latest_jobs WHERE status = 'failed' GROUP BY ALL
 )
@@ -302,7 +317,7 @@ SELECT project_id, CAST(rank AS INT) AS rank, reason, n FROM (
 """
 
 FLAKY_JOBS = f"""
-WITH {LATEST_JOBS.strip()}, c AS (
+WITH {latest_jobs(["project_id", "status", "name"]).strip()}, c AS (
   SELECT project_id, name AS job_name,
          CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS fails,
          CAST(count(*) FILTER (WHERE status = 'success') AS BIGINT) AS successes
@@ -315,7 +330,7 @@ SELECT project_id, CAST(rank AS INT) AS rank, job_name, fails, successes FROM (
 """
 
 QUEUE_PRESSURE = f"""
-WITH {LATEST_JOBS.strip()}, q AS (
+WITH {latest_jobs(["queued_duration"]).strip()}, q AS (
   SELECT CASE WHEN isnan(queued_duration) OR isinf(queued_duration) THEN NULL ELSE queued_duration END AS q
   FROM latest_jobs
 )
@@ -323,20 +338,39 @@ SELECT CAST(count(q) AS BIGINT) AS jobs_counted, avg(q) AS mean_queued FROM q
 """
 
 ERROR_TOTALS = f"""
-WITH {LATEST_JOBS.strip()}, f AS (
+WITH {latest_jobs(["project_id", "status", "failure_reason", "name", "pipeline", "pipeline_id"]).strip()}, f AS (
   SELECT project_id, name, coalesce(pipeline.id, pipeline_id) AS run_id FROM latest_jobs
   WHERE status = 'failed' AND failure_reason IS NOT NULL
 )
 SELECT project_id, CAST(count(*) AS BIGINT) AS errors, CAST(count(DISTINCT name) AS BIGINT) AS job_names,
-       CAST(count(DISTINCT run_id) AS BIGINT) AS runs, list_sort(list(DISTINCT name)) AS names
+       CAST(count(DISTINCT run_id) AS BIGINT) AS runs, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names
 FROM f GROUP BY project_id
 """
 
 DAILY_ERROR_CATEGORIES = f"""
-WITH c AS ({CLASSIFY_ERRORS}), {LATEST_JOBS.strip()}
-SELECT j.project_id, {UTC_DAY.format(c='j.created_at')} AS day, c.category,
-       CAST(count(*) AS BIGINT) AS failed_jobs, CAST(count(DISTINCT j.name) AS BIGINT) AS job_names
-FROM latest_jobs j JOIN c ON c.job_id = j.id WHERE j.status = 'failed' GROUP BY ALL
+WITH {latest_jobs(["project_id", "status", "failure_reason", "name", "created_at"]).strip()}, c AS (
+  SELECT project_id, {UTC_DAY.format(c='created_at')} AS day, name, lower(failure_reason) AS r
+  FROM latest_jobs WHERE status = 'failed'
+), k AS (
+  SELECT project_id, day, name,
+    CASE WHEN r LIKE '%timeout%' OR r LIKE '%timed out%' THEN 'timeout'
+         WHEN r LIKE '%no module%' OR r LIKE '%cannot import%' OR r LIKE '%importerror%' THEN 'missing_library'
+         WHEN r LIKE '%npm err%' OR r LIKE '%yarn error%' THEN 'node_package'
+         WHEN r LIKE '%connection refused%' OR r LIKE '%network%' OR r LIKE '%failed to connect%' THEN 'network'
+         WHEN r LIKE '%permission denied%' OR r LIKE '%access denied%' OR r LIKE '%403%' THEN 'permission'
+         WHEN r LIKE '%out of memory%' OR r LIKE '%oom%' THEN 'memory'
+         WHEN r LIKE '%no space left%' OR r LIKE '%disk full%' THEN 'disk'
+         WHEN r LIKE '%test%' AND r LIKE '%fail%' THEN 'test_failure'
+         WHEN r LIKE '%syntax error%' OR r LIKE '%compilation%' THEN 'code'
+         WHEN r LIKE '%docker%' THEN 'docker'
+         WHEN r LIKE '%rate limit%' OR r LIKE '%429%' THEN 'rate_limit'
+         WHEN r LIKE '%database%' OR r LIKE '%sql%' THEN 'database'
+         ELSE 'unknown' END AS category
+  FROM c
+)
+SELECT project_id, day, category, CAST(count(*) AS BIGINT) AS failed_jobs,
+       CAST(count(DISTINCT name) AS BIGINT) AS job_names
+FROM k GROUP BY project_id, day, category
 """
 
 # Warehouse tables ------------------------------------------------------------------------------
@@ -397,11 +431,8 @@ FROM (SELECT project_id, source, last_ts FROM ingest_marks) m
 FULL JOIN b ON b.project_id = m.project_id AND b.source = m.source
 """
 
-LATE_ARRIVALS = """
-WITH f AS (
-  SELECT id, project_id, created_at, fetched_at FROM ci_job_records
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1
-)
+LATE_ARRIVALS = f"""
+WITH {pick_cte("f", "ci_job_records", ["project_id", "created_at"], latest=False).strip()}
 SELECT f.id AS job_id, f.project_id, f.created_at, f.fetched_at AS first_fetched_at, m.last_ts,
        CAST(floor((epoch_us(f.fetched_at) - epoch_us(f.created_at)) / 1000000) AS BIGINT) AS lag_seconds
 FROM f JOIN ingest_marks m ON m.project_id = f.project_id AND m.source = 'jobs' AND m.last_ts IS NOT NULL

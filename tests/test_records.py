@@ -97,3 +97,23 @@ def test_pick_among_conflicting_copies_returns_one_of_them(spark):
             (1, 7, (10, None), None, "a", "build", "success", 5.0, 0, None, t(1), t(2), "f")]
     got = records.latest_per_key(_jobs(spark, rows)).collect()
     assert len(got) == 1 and got[0]["stage"] in (None, "build")
+
+
+def test_pick_is_the_same_for_any_partitioning(spark):
+    import os
+    from runlens.sources.tables import read_table
+    jobs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "ci_job_records")
+    one = records.latest_job_state(jobs.coalesce(1)).orderBy("id").collect()
+    many = records.latest_job_state(jobs.repartition(9, "fetched_at")).orderBy("id").collect()
+    assert one == many
+    first_one = records.first_per_key(jobs.coalesce(1).select("id", "fetched_at", "name", "stage")).orderBy("id")
+    first_many = records.first_per_key(jobs.repartition(5).select("id", "fetched_at", "name", "stage")).orderBy("id")
+    assert first_one.collect() == first_many.collect()
+
+
+def test_most_complete_copy_wins(spark):
+    rows = [(1, 7, (10, None), None, None, "build", "success", 5.0, 0, None, t(1), t(2), "f"),
+            (1, 7, (10, None), None, "a", "build", "success", 5.0, 0, None, t(1), t(2), "f")]
+    df = _jobs(spark, rows)
+    assert records.latest_per_key(df).first()["name"] == "a"
+    assert records.first_per_key(df).first()["name"] == "a"

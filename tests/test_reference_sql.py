@@ -45,17 +45,6 @@ JOBS = {
 }
 
 
-# Jobs that keep one fetch per id. The odd tables hold a few conflicting copies of
-# a job fetched at the same instant, where either copy is a valid pick; these
-# jobs are compared on the regular tables, where copies are identical.
-PICKS_AMONG_COPIES = {"describe_metrics", "error_totals", "flaky_jobs", "latest_job_state", "normalize_jobs",
-                      "queue_pressure", "run_bucket_metrics", "run_failure_stats", "stability_profile",
-                      "analyze_runs", "project_run_summary", "slow_runs", "iqr_outliers", "fastest_runs",
-                      "high_failure_runs", "duration_profile", "retry_profile", "run_error_text", "job_flags",
-                      "classify_errors", "top_failing_jobs", "top_failure_reasons", "daily_error_categories",
-                      "daily_job_metrics"}
-
-
 def test_every_reference_has_a_job():
     assert set(REFERENCE_SQL) == set(JOBS)
 
@@ -63,7 +52,5 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, name, scale):
-    if scale == "odd" and name in PICKS_AMONG_COPIES:
-        pytest.skip("conflicting copies at one fetch time; compared on the regular tables")
     root = data_root(scale)
     assert_same_rows(JOBS[name](spark, root), duckdb_rows(root, REFERENCE_SQL[name]))
