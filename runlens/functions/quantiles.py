@@ -33,3 +33,103 @@ def approx_percentiles(value: str | Column, probs: Sequence[float], accuracy: in
     """Aggregate giving approximate percentiles from a mergeable sketch."""
     arr = F.array(*[F.lit(float(p)) for p in probs])
     return F.percentile_approx(col(value), arr, accuracy)
+
+
+# Sketch accuracy used to bracket exact ranks: each bracket spans about 6 n / accuracy ranks.
+BRACKET_ACCURACY = 100_000
+
+
+def grouped_exact_quantiles(df, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                            accuracy: int = BRACKET_ACCURACY, out: str = "quantiles"):
+    """Exact linearly interpolated percentiles per group, without gathering a large group in one task.
+
+    Returns one row per group that has non-null values: the group columns, ``n``
+    and ``out`` (an array with one percentile per probability, equal to Spark's
+    ``percentile``).
+
+    Groups of at most ``accuracy`` values use Spark's ``percentile`` directly
+    (its per-group state is bounded by the group size). Larger groups take three
+    passes:
+
+    1. per group, the count and a mergeable sketch (``percentile_approx``) at
+       ``p - 3/accuracy`` and ``p + 3/accuracy``; the sketch's rank error is at
+       most n/accuracy, so for n > accuracy the two values bracket both ranks
+       that the interpolation at ``p`` needs;
+    2. per group and probability, the exact count of values below the bracket;
+    3. the values inside each bracket, counted per distinct value (so a value
+       repeated by a third of all rows is one row), ranked by a running sum;
+       the needed ranks are read off and interpolated.
+
+    Only step 3 orders rows: at most about ``6 n / accuracy`` distinct values per
+    group and probability.
+    """
+    from pyspark.sql import Window
+
+    keys = list(by) or ["_g"]
+    probs = [float(p) for p in probs]
+    k = len(probs)
+    eps = 3.0 / accuracy
+    edges = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if not by:
+        vals = vals.withColumn("_g", F.lit(0))
+    sketch = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("_b"))
+
+    def join_groups(rows, groups, how="inner"):
+        # Group-level tables hold one row per group; with no grouping that single
+        # row is broadcast, otherwise adaptive execution decides.
+        return rows.join(F.broadcast(groups) if not by else groups, keys, how)
+
+    small = sketch.where(F.col("n") <= accuracy).select(*keys, "n")
+    exact_small = join_groups(vals, small.select(*keys), "left_semi").groupBy(*keys).agg(
+        exact_percentiles("_v", probs).alias(out))
+    small_out = small.join(exact_small, keys, "inner")
+
+    brackets = sketch.where(F.col("n") > accuracy).select(
+        *keys, "n", F.slice("_b", 1, k).alias("_lo"), F.slice("_b", k + 1, k).alias("_hi"))
+    joined = join_groups(vals, brackets)
+    below = joined.groupBy(*keys).agg(
+        *[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_below{i}") for i in range(k)])
+    band = joined.select(*keys, "_v", F.explode(F.array_compact(F.array(*[
+        F.when((F.col("_v") >= F.col("_lo")[i]) & (F.col("_v") <= F.col("_hi")[i]), F.lit(i))
+        for i in range(k)]))).alias("_i"))
+    counted = band.groupBy(*keys, "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_last", F.sum("_c").over(running)).withColumn(
+        "_first", F.col("_last") - F.col("_c") + 1)
+    pos = [(F.col("n") - 1) * F.lit(p) for p in probs]
+    targets = below.join(brackets.select(*keys, "n"), keys, "inner").select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), pos[i].alias("_pos"),
+                 (F.floor(pos[i]) + 1 - F.col(f"_below{i}")).alias("_r_lo"),
+                 (F.ceil(pos[i]) + 1 - F.col(f"_below{i}")).alias("_r_hi")) for i in range(k)])).alias("t")
+    ).select(*keys, "t.*")
+    in_lo = (F.col("_first") <= F.col("_r_lo")) & (F.col("_r_lo") <= F.col("_last"))
+    in_hi = (F.col("_first") <= F.col("_r_hi")) & (F.col("_r_hi") <= F.col("_last"))
+    hits = ranked.join(targets, keys + ["_i"], "inner").where(in_lo | in_hi)
+    picked = hits.groupBy(*keys, "_i").agg(
+        F.max(F.when(in_lo, F.col("_v"))).alias("_vlo"), F.max(F.when(in_hi, F.col("_v"))).alias("_vhi"),
+        F.first("_pos").alias("_pos"))
+    lower, higher = F.floor("_pos"), F.ceil("_pos")
+    interp = F.when(lower == higher, F.col("_vlo")).otherwise(
+        (higher - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - lower) * F.col("_vhi"))
+    checked = F.when(F.col("_vlo").isNull() | F.col("_vhi").isNull(),
+                     F.raise_error(F.lit("quantile bracket missed its rank"))).otherwise(interp)
+    values = picked.select(*keys, F.struct("_i", checked.alias("_q")).alias("e")).groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list("e")), lambda e: e["_q"]).alias(out))
+    large_out = brackets.select(*keys, "n").join(values, keys, "inner")
+    result = small_out.unionByName(large_out)
+    return result.drop("_g") if not by else result
+
+
+def with_quantiles(agg, df, value: str, probs: Sequence[float], by: Sequence[str] = (), out: str = "_p"):
+    """Attach exact percentiles of ``value`` per group to a per-group aggregate ``agg``.
+
+    Groups without values get a null array; with no grouping, ``agg`` has one
+    row and keeps it even when ``df`` is empty.
+    """
+    q = grouped_exact_quantiles(df, value, probs, by=by, out=out).drop("n")
+    if by:
+        return agg.join(q, list(by), "left")
+    return agg.withColumn("_g", F.lit(0)).join(F.broadcast(q.withColumn("_g", F.lit(0))), "_g", "left").drop("_g")

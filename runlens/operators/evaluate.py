@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import safe_ratio
-from runlens.functions.quantiles import exact_percentiles
+from runlens.functions.quantiles import grouped_exact_quantiles
 from runlens.functions.sampling import select_smallest, uniform
 from runlens.operators import forest
 
@@ -103,7 +103,7 @@ def confusion_metrics(scored: DataFrame, flag: str = "is_anomaly") -> DataFrame:
 
 def contamination_sweep(scored: DataFrame, levels: list[float] = SWEEP_LEVELS) -> DataFrame:
     """Confusion metrics at several contamination levels of one fitted forest; marks the best F1."""
-    cuts = scored.agg(exact_percentiles("score", levels).alias("_q"))
+    cuts = grouped_exact_quantiles(scored, "score", levels, out="_q").select("_q")
     joined = scored.crossJoin(F.broadcast(cuts))
     per_level = joined.agg(*[F.struct(*_counts(F.col("score") < F.col("_q")[i])).alias(f"l{i}")
                              for i in range(len(levels))])

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.functions.quantiles import exact_percentiles
+from runlens.functions.quantiles import grouped_exact_quantiles
 
 EULER_GAMMA = 0.5772156649
 MAX_SAMPLES = 256
@@ -195,7 +195,7 @@ def score(df: DataFrame, forest: Forest, out_col: str = "score") -> DataFrame:
 
 def score_offset(scored: DataFrame, contamination: float, col: str = "score") -> float:
     """The contamination quantile of training scores (linear interpolation)."""
-    return float(scored.agg(exact_percentiles(col, [contamination]).alias("p")).first()["p"][0])
+    return float(grouped_exact_quantiles(scored, col, [contamination]).first()["quantiles"][0])
 
 
 def decide(scored: DataFrame, offset: float, col: str = "score") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import as_date
-from runlens.functions.quantiles import exact_percentiles
+from runlens.functions.quantiles import with_quantiles
 from runlens.operators import forest
 from runlens.operators.features import FEATURES, apply_scaler, expand_features, feature_window, scaler_stats
 
@@ -68,10 +68,10 @@ def training_window(as_of=None, start=None, end=None, days: int = DEFAULT_WINDOW
 def training_metrics(scored: DataFrame, contamination: float = CONTAMINATION,
                      n_features: int = len(FEATURES)) -> DataFrame:
     """One row: counts, anomaly rate, score mean/pop std/min/max, threshold (p90) and offset."""
-    q = exact_percentiles("score", [1.0 - contamination, contamination])
     agg = scored.agg(F.count(F.lit(1)).alias("n_samples"), F.avg("score").alias("score_mean"),
                      F.stddev_pop("score").alias("score_std"), F.min("score").alias("score_min"),
-                     F.max("score").alias("score_max"), q.alias("_q"))
+                     F.max("score").alias("score_max"))
+    agg = with_quantiles(agg, scored, "score", [1.0 - contamination, contamination], out="_q")
     with_q = agg.select("*", F.col("_q")[0].alias("threshold"), F.col("_q")[1].alias("offset"))
     flagged = scored.crossJoin(F.broadcast(with_q.select("offset"))).agg(
         F.count_if(F.col("score") < F.col("offset")).alias("n_anomalies"))

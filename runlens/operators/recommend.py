@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.quantiles import exact_percentiles
+from runlens.functions.quantiles import with_quantiles
 from runlens.operators import clusters, forest
 from runlens.operators.stats import long_format
 
@@ -64,8 +64,8 @@ def learn_thresholds(table: DataFrame, features: list[str] = REC_FEATURES) -> Da
     """Per feature over all runs (nulls as 0): p50..p99, mean and sample std."""
     filled = table.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
     rows = long_format(filled, features, name="feature")
-    agg = rows.groupBy("feature").agg(exact_percentiles("value", THRESHOLD_PCTS).alias("_p"),
-                                      F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+    agg = rows.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+    agg = with_quantiles(agg, rows, "value", THRESHOLD_PCTS, by=["feature"])
     return agg.select("feature", *[F.col("_p")[i].alias(f"p{int(round(p * 100))}")
                                    for i, p in enumerate(THRESHOLD_PCTS)], "mean", "std")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import safe_ratio
-from runlens.functions.quantiles import exact_percentiles
+from runlens.functions.quantiles import exact_percentiles, with_quantiles
 
 RUN_FEATURES = ["dur_total", "stage_build", "stage_test", "stage_deploy", "fail_rate", "max_retries"]
 DURATION_METRICS = ["stage_build", "stage_test", "stage_deploy", "dur_total"]
@@ -41,10 +41,10 @@ def describe_metrics(table: DataFrame, columns: Sequence[str] = RUN_FEATURES,
     rows = long_format(table, cols, keep=by)
     agg = rows.groupBy(*by, "metric").agg(
         F.avg("value").alias("mean"),
-        exact_percentiles("value", [0.5, 0.75, 0.9, 0.95, 0.99]).alias("_p"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
         F.count(F.lit(1)).alias("count"))
+    agg = with_quantiles(agg, rows, "value", [0.5, 0.75, 0.9, 0.95, 0.99], by=[*by, "metric"])
     return agg.select(
         *by, "metric", "mean", F.col("_p")[0].alias("median"), "std",
         F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p75"), F.col("_p")[2].alias("p90"),
@@ -73,7 +73,7 @@ def stage_profile(table: DataFrame) -> DataFrame:
 
 def duration_profile(table: DataFrame) -> DataFrame:
     """p50, p75, p90 and p95 of total duration; long tail when p95 > 2 x p50."""
-    agg = table.agg(exact_percentiles("dur_total", [0.5, 0.75, 0.9, 0.95]).alias("_p"))
+    agg = with_quantiles(table.agg(F.count(F.lit(1)).alias("_n")), table, "dur_total", [0.5, 0.75, 0.9, 0.95])
     p = F.col("_p")
     return agg.select(p[0].alias("p50"), p[1].alias("p75"), p[2].alias("p90"), p[3].alias("p95"),
                       (p[3] > 2 * p[0]).alias("long_tail"))
@@ -114,8 +114,8 @@ def run_summary(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(F.col("status") == "success").alias("succeeded"),
         F.count_if(F.col("status") == "failed").alias("failed"),
         F.avg("dur_total").alias("mean_duration"),
-        exact_percentiles("dur_total", [0.5, 0.95]).alias("_p"),
         F.avg(F.col("max_retries").cast("double")).alias("mean_retries"))
+    agg = with_quantiles(agg, table, "dur_total", [0.5, 0.95], by=by)
     pct = safe_ratio(100.0 * F.col("succeeded"), F.col("total_runs"))
     return agg.select(
         *by, "total_runs", "succeeded", "failed", pct.alias("success_pct"), "mean_duration",
@@ -126,7 +126,9 @@ def run_summary(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def iqr_outliers(table: DataFrame, metrics: Sequence[str] = DURATION_METRICS, k: float = 1.5) -> DataFrame:
     """Runs whose value lies strictly outside q1 - k*iqr .. q3 + k*iqr, per metric."""
     rows = long_format(table, metrics, keep=["run_id"])
-    fences = rows.groupBy("metric").agg(exact_percentiles("value", [0.25, 0.75]).alias("_q")).select(
+    quartiles = with_quantiles(rows.select("metric").distinct(), rows, "value", [0.25, 0.75], by=["metric"],
+                               out="_q")
+    fences = quartiles.select(
         "metric",
         (F.col("_q")[0] - k * (F.col("_q")[1] - F.col("_q")[0])).alias("lower"),
         (F.col("_q")[1] + k * (F.col("_q")[1] - F.col("_q")[0])).alias("upper"))
@@ -140,7 +142,7 @@ def iqr_outliers(table: DataFrame, metrics: Sequence[str] = DURATION_METRICS, k:
 
 def slow_runs(table: DataFrame, limit: int = 10) -> DataFrame:
     """Runs above the 90th percentile of total duration, reported against the median."""
-    cut = table.agg(exact_percentiles("dur_total", [0.9, 0.5]).alias("_p")).select(
+    cut = with_quantiles(table.agg(F.count(F.lit(1)).alias("_n")), table, "dur_total", [0.9, 0.5]).select(
         F.col("_p")[0].alias("p90"), F.col("_p")[1].alias("median"))
     slow = with_scalar_row(table.select("run_id", "dur_total"), cut).where(F.col("dur_total") > F.col("p90"))
     return slow.orderBy("run_id").limit(limit).select(
