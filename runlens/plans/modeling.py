@@ -23,8 +23,10 @@ DEFAULT_AS_OF = dt.date(2024, 9, 1)
 
 
 def _stored_run_table(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Compute the run table once, write it, and read it back for every report."""
-    run_table(spark, root).write.mode("overwrite").parquet(f"{out}/run_table")
+    """Compute the run table once, write it into ``out``, and read it back for every report."""
+    from runlens.operators.runs import build_run_table as compute
+    compute(read_table(spark, root, "ci_runs"), read_table(spark, root, "ci_job_records")) \
+        .write.mode("overwrite").parquet(f"{out}/run_table")
     return spark.read.parquet(f"{out}/run_table")
 
 

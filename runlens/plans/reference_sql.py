@@ -439,6 +439,267 @@ FROM f JOIN ingest_marks m ON m.project_id = f.project_id AND m.source = 'jobs'
 WHERE f.created_at <= m.last_ts AND f.fetched_at > m.updated_at
 """
 
+# More jobs: maps, summaries, features, thresholds, patterns --------------------------------------
+
+STAGE_PIVOT = f"""
+WITH {NORMALIZED_JOBS.strip()}, s AS (
+  SELECT pipeline_id, stage, sum(duration_sec) AS d FROM norm_jobs GROUP BY pipeline_id, stage
+)
+SELECT pipeline_id, map_from_entries(list(struct_pack(k := stage, v := d))) AS stage_durations
+FROM s GROUP BY pipeline_id
+"""
+
+_DAILY_GROUPS = f"""
+{RAW_JOBS.strip()}, d AS (
+  SELECT project_id, name AS job_name, {UTC_DAY.format(c='created_at')} AS day, failure_reason
+  FROM raw_jobs WHERE name IS NOT NULL
+), c AS (
+  SELECT project_id, job_name, day, failure_reason, count(*) AS n FROM d
+  WHERE failure_reason IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY project_id, job_name, day ORDER BY n DESC, failure_reason) AS rk
+  FROM c
+), m AS (
+  SELECT project_id, job_name, day,
+         map_from_entries(list(struct_pack(k := failure_reason, v := CAST(n AS BIGINT)) ORDER BY rk)) AS et
+  FROM r WHERE rk <= 5 GROUP BY ALL
+)"""
+
+DAILY_ERROR_TYPES = f"""
+WITH {_DAILY_GROUPS.strip()}, g AS (SELECT DISTINCT project_id, job_name, day FROM d)
+SELECT g.project_id, g.job_name, g.day,
+       coalesce(m.et, CAST(MAP {{}} AS MAP(VARCHAR, BIGINT))) AS error_types
+FROM g LEFT JOIN m USING (project_id, job_name, day)
+"""
+
+_ERROR_SUMMARY_BODY = """
+parsed AS (
+  SELECT project_id, job_name, fails, builds,
+         list_transform(list_sort(map_entries(CAST(CAST(error_types AS JSON) AS MAP(VARCHAR, BIGINT)))),
+                        lambda x: struct_pack(reason := x.key, n := x.value)) AS error_types
+  FROM daily_job_stats WHERE fails > 0
+), summary AS (
+  SELECT project_id, job_name, error_types, CAST(sum(fails) AS BIGINT) AS fails,
+         CAST(coalesce(sum(builds), 0) AS BIGINT) AS builds
+  FROM parsed GROUP BY project_id, job_name, error_types
+), scored AS (
+  SELECT *, CASE WHEN builds = 0 THEN 0.0 ELSE 100.0 * fails / builds END AS fail_pct FROM summary
+)"""
+
+ERROR_SUMMARY = f"""
+WITH {_ERROR_SUMMARY_BODY.strip()}
+SELECT project_id, job_name, error_types, fails, builds, fail_pct,
+       CASE WHEN fail_pct > 50 THEN 'high' WHEN fail_pct > 20 THEN 'moderate' ELSE 'low' END AS severity
+FROM scored
+"""
+
+RANKED_ERROR_TYPES = f"""
+WITH {_ERROR_SUMMARY_BODY.strip()}, e AS (
+  SELECT project_id, job_name, error_types, unnest(error_types) AS x FROM scored
+), r AS (
+  SELECT project_id, job_name, error_types, x.reason AS reason, x.n AS n,
+         row_number() OVER (PARTITION BY project_id, job_name, error_types ORDER BY x.n DESC, x.reason) AS rk
+  FROM e
+)
+SELECT project_id, job_name,
+       CAST(to_json(map_from_entries(list_transform(error_types, lambda x: struct_pack(k := x.reason, v := x.n))))
+            AS VARCHAR) AS group_key,
+       CAST(rk AS INT) AS rank, reason, n, reason || ': ' || CAST(n AS VARCHAR) AS text
+FROM r WHERE rk <= 5
+"""
+
+TAG_ERRORS = f"""
+WITH {pick_cte("latest_jobs", "ci_job_records", ["status", "failure_reason"]).strip()},
+t AS (SELECT id, lower(failure_reason) AS r FROM latest_jobs WHERE status = 'failed')
+SELECT id AS job_id, list_filter([
+    CASE WHEN r LIKE '%timeout%' OR r LIKE '%timed out%' THEN 'timeout' END,
+    CASE WHEN r LIKE '%no module%' OR r LIKE '%cannot import%' THEN 'missing_library' END,
+    CASE WHEN r LIKE '%connection%' OR r LIKE '%network%' THEN 'network' END,
+    CASE WHEN r LIKE '%permission%' OR r LIKE '%access denied%' THEN 'permission' END,
+    CASE WHEN r LIKE '%test%' AND r LIKE '%fail%' THEN 'test_failure' END], lambda x: x IS NOT NULL) AS tags
+FROM t
+"""
+
+LIST_PREDICTIONS = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, run_id) AS INT) AS rank, run_id, model_version,
+       feature_version, score, label, created_at
+FROM prediction_log WHERE model_version IN (SELECT model_version FROM model_versions WHERE is_current)
+ORDER BY created_at DESC, run_id LIMIT 1000
+"""
+
+TRIAGE_PREDICTIONS = """
+SELECT run_id, model_version, score, label, coalesce(label = 'anomaly' AND score < -0.5, false) AS is_critical
+FROM prediction_log
+"""
+
+MODEL_INFO = """
+SELECT model_version, 'ok' AS status, model_type, feature_version, training_window_start, training_window_end,
+       metrics, is_current
+FROM model_versions WHERE is_current
+"""
+
+_EXPANDED = """
+expanded AS (
+  SELECT entity_key, feature_version,
+         coalesce(TRY_CAST(json_extract_string(payload, '$.dur_total') AS DOUBLE), 0.0) AS dur_total,
+         coalesce(TRY_CAST(json_extract_string(payload, '$.stage_build') AS DOUBLE), 0.0) AS stage_build,
+         coalesce(TRY_CAST(json_extract_string(payload, '$.stage_test') AS DOUBLE), 0.0) AS stage_test,
+         coalesce(TRY_CAST(json_extract_string(payload, '$.stage_deploy') AS DOUBLE), 0.0) AS stage_deploy,
+         coalesce(TRY_CAST(json_extract_string(payload, '$.fail_rate') AS DOUBLE), 0.0) AS fail_rate,
+         coalesce(TRY_CAST(json_extract_string(payload, '$.max_retries') AS DOUBLE), 0.0) AS max_retries
+  FROM feature_rows
+)"""
+
+EXPAND_FEATURES = f"WITH {_EXPANDED.strip()} SELECT * FROM expanded"
+
+_FEATURE_NAMES = ["dur_total", "stage_build", "stage_test", "stage_deploy", "fail_rate", "max_retries"]
+
+STANDARDIZE = f"""
+WITH {_EXPANDED.strip()}, st AS (
+  SELECT {", ".join(f"avg({f}) AS m_{f}, CASE WHEN stddev_pop({f}) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS s_{f}"
+                    for f in _FEATURE_NAMES)}
+  FROM expanded
+)
+SELECT entity_key, feature_version, {", ".join(f"({f} - m_{f}) / s_{f} AS {f}" for f in _FEATURE_NAMES)}
+FROM expanded, st
+"""
+
+STAGE_PROFILE = f"""
+WITH {RUN_TABLE.strip()}, present AS (
+  SELECT n.pipeline_id AS run_id, n.stage, sum(n.duration_sec) AS d FROM norm_jobs n
+  WHERE n.pipeline_id IN (SELECT run_id FROM run_table) GROUP BY ALL
+), stages AS (SELECT DISTINCT stage FROM present), grid AS (
+  SELECT r.run_id, s.stage, coalesce(p.d, 0.0) AS d
+  FROM run_table r CROSS JOIN stages s LEFT JOIN present p ON p.run_id = r.run_id AND p.stage = s.stage
+)
+SELECT stage, avg(d) AS mean, quantile_cont(d, 0.5) AS median, quantile_cont(d, 0.95) AS p95
+FROM grid GROUP BY stage
+"""
+
+RULE_ANOMALIES = f"""
+WITH {RUN_TABLE.strip()}, q AS (
+  SELECT quantile_cont(dur_total, 0.9) AS p90 FROM run_table
+), slow AS (
+  SELECT 'slow' AS kind, run_id, dur_total AS value, p90 AS threshold, false AS critical
+  FROM run_table, q WHERE dur_total > p90 ORDER BY run_id LIMIT 10
+), failing AS (
+  SELECT 'high_failure' AS kind, run_id, fail_rate AS value, 0.2 AS threshold, true AS critical
+  FROM run_table WHERE fail_rate > 0.2 ORDER BY run_id LIMIT 10
+)
+SELECT * FROM slow UNION ALL SELECT * FROM failing
+"""
+
+FAILED_JOBS = f"""
+WITH {latest_jobs(["project_id", "pipeline", "pipeline_id", "name", "stage", "status", "failure_reason",
+                   "created_at"]).strip()},
+{pick_cte("runs_now", "ci_runs", ["web_url", "status"]).strip()}, page AS (
+  SELECT id AS job_id, coalesce(pipeline.id, pipeline_id) AS run_id, name AS job_name, stage, failure_reason,
+         created_at
+  FROM latest_jobs WHERE status = 'failed' AND failure_reason IS NOT NULL
+  ORDER BY created_at DESC, id DESC LIMIT 100
+)
+SELECT p.*, r.web_url AS run_url, r.status AS run_status FROM page p LEFT JOIN runs_now r ON r.id = p.run_id
+"""
+
+BUILD_RUN_TABLE = f"""
+WITH {RUN_TABLE.strip()}, s AS (
+  SELECT pipeline_id, stage, sum(duration_sec) AS d FROM norm_jobs GROUP BY pipeline_id, stage
+), m AS (
+  SELECT pipeline_id, map_from_entries(list(struct_pack(k := stage, v := d))) AS sd FROM s GROUP BY pipeline_id
+)
+SELECT t.run_id, t.project_id, t.status, t.web_url, t.ts,
+       coalesce(m.sd, CAST(MAP {{}} AS MAP(VARCHAR, DOUBLE))) AS stage_durations, t.stage_build, t.stage_test,
+       t.stage_deploy, t.dur_total, t.fail_rate, t.max_retries, t.error_text
+FROM run_table t LEFT JOIN m ON m.pipeline_id = t.run_id
+"""
+
+DESCRIBE_METRICS_BY_PROJECT = f"""
+WITH {RUN_TABLE.strip()}, long AS (
+  UNPIVOT (SELECT project_id, dur_total, stage_build, stage_test, stage_deploy, fail_rate,
+                  CAST(max_retries AS DOUBLE) AS max_retries FROM run_table)
+  ON dur_total, stage_build, stage_test, stage_deploy, fail_rate, max_retries
+  INTO NAME metric VALUE value
+)
+SELECT project_id, metric, avg(value) AS mean, quantile_cont(value, 0.5) AS median, stddev_samp(value) AS std,
+       quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, quantile_cont(value, 0.9) AS p90,
+       quantile_cont(value, 0.95) AS p95, quantile_cont(value, 0.99) AS p99, min(value) AS min,
+       max(value) AS max, CAST(count(*) AS BIGINT) AS count
+FROM long WHERE value IS NOT NULL GROUP BY project_id, metric
+"""
+
+_THRESHOLDS = f"""
+{RUN_TABLE.strip()}, long AS (
+  UNPIVOT (SELECT run_id, dur_total, stage_build, stage_test, stage_deploy, fail_rate FROM run_table)
+  ON dur_total, stage_build, stage_test, stage_deploy, fail_rate INTO NAME feature VALUE value
+), thresholds AS (
+  SELECT feature, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+         quantile_cont(value, 0.9) AS p90, quantile_cont(value, 0.95) AS p95, quantile_cont(value, 0.99) AS p99,
+         avg(value) AS mean, stddev_samp(value) AS std
+  FROM long GROUP BY feature
+), context AS (
+  SELECT l.run_id, l.feature, l.value,
+         CASE WHEN l.value > t.p99 THEN 'EXTREME' WHEN l.value > t.p95 THEN 'VERY_HIGH'
+              WHEN l.value > t.p90 THEN 'HIGH' WHEN l.value > t.p75 THEN 'MEDIUM_HIGH' ELSE 'NORMAL' END AS level,
+         CASE WHEN t.std > 0 THEN (l.value - t.mean) / t.std ELSE 0.0 END AS z, t.p50,
+         list_position(['dur_total', 'stage_build', 'stage_test', 'stage_deploy', 'fail_rate'], l.feature) AS pos
+  FROM long l JOIN thresholds t USING (feature)
+)"""
+
+LEARN_THRESHOLDS = f"WITH {_THRESHOLDS.strip()} SELECT * FROM thresholds"
+
+FEATURE_CONTEXT = f"""
+WITH {_THRESHOLDS.strip()}
+SELECT run_id, feature, value, level, z, level IN ('HIGH', 'VERY_HIGH', 'EXTREME') AS elevated FROM context
+"""
+
+MATCH_PATTERN = f"""
+WITH {_THRESHOLDS.strip()}, flags AS (
+  SELECT run_id,
+         bool_or(feature = 'stage_build' AND level IN ('HIGH', 'VERY_HIGH', 'EXTREME')) AS b,
+         bool_or(feature = 'stage_test' AND level IN ('HIGH', 'VERY_HIGH', 'EXTREME')) AS t,
+         bool_or(feature = 'fail_rate' AND level IN ('HIGH', 'VERY_HIGH', 'EXTREME')) AS f
+  FROM context GROUP BY run_id
+), p AS (
+  SELECT run_id, CASE WHEN b AND NOT f THEN 1 WHEN b AND f THEN 2 WHEN t THEN 3 WHEN f THEN 4 ELSE 5 END AS k
+  FROM flags
+)
+SELECT run_id,
+  ['slow_build_stable', 'slow_build_unstable', 'slow_tests', 'high_failure', 'generic'][k] AS pattern,
+  ['cache', 'resources', 'parallel', 'retry', 'review'][k] AS action,
+  ['Build', 'Infrastructure', 'Test', 'Reliability', 'General'][k] AS category,
+  ['dependencies', 'too few resources', 'sequential execution', 'flakiness', 'unknown'][k] AS cause
+FROM p
+"""
+
+ESTIMATE_GAIN = f"""
+WITH {_THRESHOLDS.strip()}, main AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY abs(z) DESC, pos) AS rk FROM context
+)
+SELECT run_id, feature AS main_feature, z, greatest(value - p50, 0.0) AS gain,
+       CASE WHEN value <> 0 THEN 100.0 * greatest(value - p50, 0.0) / value ELSE 0.0 END AS gain_pct,
+       CASE WHEN abs(z) > 2.5 THEN 'high' WHEN abs(z) > 2 THEN 'medium' ELSE 'low' END AS confidence,
+       CASE WHEN feature = 'fail_rate' THEN 'ratio' ELSE 'seconds' END AS gain_unit
+FROM main WHERE rk = 1
+"""
+
+BUILD_JOB_FEATURES = """
+WITH a AS (SELECT max(day) AS as_of FROM daily_job_stats), w AS (
+  SELECT s.* FROM daily_job_stats s, a WHERE s.day <= a.as_of AND s.day >= a.as_of - INTERVAL 30 DAY
+), g AS (
+  SELECT project_id, job_name, avg(p95_duration) AS p95, avg(avg_duration) AS av, sum(fails) AS f,
+         sum(builds) AS b, max(max_retries) AS mr
+  FROM w GROUP BY project_id, job_name
+)
+SELECT CAST(project_id AS VARCHAR) || ':' || job_name AS entity_key, 1 AS feature_version,
+       MAP {'dur_total': coalesce(p95, 0.0), 'stage_build': coalesce(0.4 * av, 0.0),
+            'stage_test': coalesce(0.5 * av, 0.0), 'stage_deploy': coalesce(0.1 * av, 0.0),
+            'fail_rate': coalesce(CAST(f AS DOUBLE) / (b + 1), 0.0),
+            'max_retries': coalesce(CAST(mr AS DOUBLE), 0.0)} AS payload,
+       CAST(timezone('UTC', CAST((SELECT as_of FROM a) AS TIMESTAMP)) AS TIMESTAMPTZ) AS event_time
+FROM g
+"""
+
+
 REFERENCE_SQL = {
     "daily_job_metrics": DAILY_JOB_METRICS,
     "normalize_jobs": NORMALIZE_JOBS,
@@ -474,6 +735,26 @@ REFERENCE_SQL = {
     "after_watermark": AFTER_WATERMARK,
     "advance_watermark": ADVANCE_WATERMARK,
     "late_arrivals": LATE_ARRIVALS,
+    "stage_pivot": STAGE_PIVOT,
+    "daily_error_types": DAILY_ERROR_TYPES,
+    "error_summary": ERROR_SUMMARY,
+    "ranked_error_types": RANKED_ERROR_TYPES,
+    "tag_errors": TAG_ERRORS,
+    "list_predictions": LIST_PREDICTIONS,
+    "triage_predictions": TRIAGE_PREDICTIONS,
+    "model_info": MODEL_INFO,
+    "expand_features": EXPAND_FEATURES,
+    "standardize": STANDARDIZE,
+    "stage_profile": STAGE_PROFILE,
+    "rule_anomalies": RULE_ANOMALIES,
+    "failed_jobs": FAILED_JOBS,
+    "build_run_table": BUILD_RUN_TABLE,
+    "describe_metrics_by_project": DESCRIBE_METRICS_BY_PROJECT,
+    "learn_thresholds": LEARN_THRESHOLDS,
+    "feature_context": FEATURE_CONTEXT,
+    "match_pattern": MATCH_PATTERN,
+    "estimate_gain": ESTIMATE_GAIN,
+    "build_job_features": BUILD_JOB_FEATURES,
 }
 
 

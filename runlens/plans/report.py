@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import daily, errors, records, runs, stats
+from runlens.session import materialize
 from runlens.sources.tables import read_table
 
 
@@ -26,7 +27,8 @@ def raw_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_table(spark: SparkSession, root: str) -> DataFrame:
-    return runs.build_run_table(_runs(spark, root), _jobs(spark, root))
+    """The per-run table, computed once and stored, for jobs that read it several times."""
+    return materialize(runs.build_run_table(_runs(spark, root), _jobs(spark, root)), "run_table")
 
 
 # Daily metrics ---------------------------------------------------------------

@@ -70,3 +70,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job's tables."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/runlens/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used for tables that several later steps read (the per-run table): they
+    then scan stored files instead of recomputing the lineage, and the stored
+    copy survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, label)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
