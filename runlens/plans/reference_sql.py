@@ -15,7 +15,9 @@ UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
 
 # Leaf fields of the nested run record in job records.
 STRUCT_LEAVES = {"pipeline": [f"pipeline.{f}" for f in ("id", "iid", "project_id", "sha", "ref", "status", "source",
-                                                        "created_at", "updated_at", "web_url")]}
+                                                        "created_at", "updated_at", "web_url")],
+                 "runner": ["runner.id", "runner.description", "runner.is_shared"],
+                 "user": ['"user".id', '"user".username']}
 
 
 def pick_cte(name: str, table: str, columns: list[str], latest: bool = True) -> str:
@@ -700,6 +702,56 @@ FROM g
 """
 
 
+# Daily metrics with error types, and the stored table after an upsert -------------------------------------
+
+
+def daily_with_errors(raw_filter: str = "TRUE") -> str:
+    """CTEs ending in ``computed``: daily metrics plus the top-five error map of raw jobs passing a filter."""
+    return f"""
+{RAW_JOBS.strip()}, kept AS (SELECT * FROM raw_jobs WHERE {raw_filter}), d AS (
+  SELECT project_id, name AS job_name, {UTC_DAY.format(c='created_at')} AS day, status,
+         {FINITE_DURATION} AS duration, coalesce(retry, 0) AS retry, failure_reason
+  FROM kept WHERE name IS NOT NULL
+), c AS (
+  SELECT project_id, job_name, day, failure_reason, count(*) AS n FROM d
+  WHERE failure_reason IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY project_id, job_name, day ORDER BY n DESC, failure_reason) AS rk
+  FROM c
+), m AS (
+  SELECT project_id, job_name, day,
+         map_from_entries(list(struct_pack(k := failure_reason, v := CAST(n AS BIGINT)) ORDER BY rk)) AS et
+  FROM r WHERE rk <= 5 GROUP BY ALL
+), computed AS (
+  SELECT project_id, job_name, day,
+         CAST(count(*) FILTER (WHERE status IN ('success', 'failed')) AS BIGINT) AS builds,
+         CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS fails,
+         quantile_cont(duration, 0.95) AS p95_duration, quantile_cont(duration, 0.99) AS p99_duration,
+         avg(duration) AS avg_duration, coalesce(sum(duration), 0.0) AS total_duration,
+         CAST(max(retry) AS INT) AS max_retries,
+         coalesce(any_value(m.et), CAST(MAP {{}} AS MAP(VARCHAR, BIGINT))) AS error_types
+  FROM d LEFT JOIN m USING (project_id, job_name, day) GROUP BY project_id, job_name, day
+)"""
+
+
+def upserted_stats(raw_filter: str = "TRUE") -> str:
+    """The stored daily metrics after upserting the computed groups (without updated_at)."""
+    return f"""
+WITH {daily_with_errors(raw_filter).strip()}, stored AS (
+  SELECT project_id, job_name, day, builds, fails, p95_duration, p99_duration, avg_duration, total_duration,
+         max_retries, coalesce(CAST(CAST(error_types AS JSON) AS MAP(VARCHAR, BIGINT)),
+                               CAST(MAP {{}} AS MAP(VARCHAR, BIGINT))) AS error_types
+  FROM daily_job_stats
+)
+SELECT * FROM computed
+UNION ALL
+SELECT s.* FROM stored s ANTI JOIN computed c USING (project_id, job_name, day)
+"""
+
+
+RECOMPUTE_RECENT_DAYS = upserted_stats(
+    f"{UTC_DAY.format(c='created_at')} BETWEEN DATE '2024-08-29' AND DATE '2024-09-01'")
+
 REFERENCE_SQL = {
     "daily_job_metrics": DAILY_JOB_METRICS,
     "normalize_jobs": NORMALIZE_JOBS,
@@ -755,6 +807,7 @@ REFERENCE_SQL = {
     "match_pattern": MATCH_PATTERN,
     "estimate_gain": ESTIMATE_GAIN,
     "build_job_features": BUILD_JOB_FEATURES,
+    "recompute_recent_days": RECOMPUTE_RECENT_DAYS,
 }
 
 
