@@ -125,11 +125,15 @@ def job_flags(jobs: DataFrame, slow_seconds: float = 300.0) -> DataFrame:
 
 
 def orphan_jobs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Jobs a raw load must reject: no run id at all, or a run that never landed."""
+    """Jobs a raw load must reject: no run id at all, or a run that never landed.
+
+    Jobs without a run id are decided without a join (null keys would all meet
+    in one shuffle partition); the rest are anti-joined with the landed runs.
+    """
     ids = jobs.select("id", "pipeline", "pipeline_id").withColumn("run_id", run_id())
     per_job = ids.groupBy("id").agg(F.max("run_id").alias("run_id"))
-    known = runs.select(F.col("id").alias("run_id")).distinct().withColumn("_known", F.lit(True))
-    joined = per_job.join(known, "run_id", "left")
-    return joined.where(F.col("_known").isNull()).select(
-        F.col("id").alias("job_id"), "run_id",
-        F.when(F.col("run_id").isNull(), "no_run").otherwise("unknown_run").alias("reason"))
+    no_run = per_job.where(F.col("run_id").isNull()).withColumn("reason", F.lit("no_run"))
+    known = runs.select(F.col("id").alias("run_id"))
+    unknown = (per_job.where(F.col("run_id").isNotNull()).join(known, "run_id", "left_anti")
+               .withColumn("reason", F.lit("unknown_run")))
+    return no_run.unionByName(unknown).select(F.col("id").alias("job_id"), "run_id", "reason")
