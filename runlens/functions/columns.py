@@ -19,7 +19,12 @@ def col(c: str | Column) -> Column:
 
 
 def run_id() -> Column:
-    """Run id of a job record: the nested ``pipeline.id``, else the flat ``pipeline_id``."""
+    """Run id of a projected job row (see ``records.job_view``): nested run id, else ``pipeline_id``."""
+    return F.coalesce(F.col("pipeline_run"), F.col("pipeline_id"))
+
+
+def record_run_id() -> Column:
+    """Run id of a whole job record: the nested ``pipeline.id``, else the flat ``pipeline_id``."""
     return F.coalesce(F.col("pipeline.id"), F.col("pipeline_id"))
 
 

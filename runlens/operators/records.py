@@ -14,39 +14,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.functions.columns import finite, run_id, run_id_or_file
+from runlens.functions.columns import finite, record_run_id, run_id, run_id_or_file
 
 JOB_STATUSES_BUILT = ("success", "failed")
 
 
-def present_fields(c: F.Column, dtype: T.DataType) -> F.Column:
-    """Number of non-null leaf fields of a value (a null struct has none)."""
+def _leaves(c: F.Column, dtype: T.DataType) -> list[F.Column]:
     if isinstance(dtype, T.StructType):
-        return sum((present_fields(c[f.name], f.dataType) for f in dtype.fields), F.lit(0))
-    return c.isNotNull().cast("int")
+        return [leaf for f in dtype.fields for leaf in _leaves(c[f.name], f.dataType)]
+    return [c]
 
 
 def _pick_per_key(df: DataFrame, key: str, order: str, latest: bool) -> DataFrame:
-    """One row per key, deterministic whatever the partitioning.
+    """One row per key, the same whatever the partitioning.
 
     Copies fetched at the same instant should be identical; when they are not,
-    the copy with the most of the selected fields present wins, then the one
-    with the smaller row hash. Only the selected columns are read.
+    the copy with the most present (non-null) leaf fields among the selected
+    columns wins, then the one whose fields are present earliest in column
+    order, then the one with the smaller row hash. Only the selected columns
+    are read.
     """
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    filled = sum((present_fields(F.col(f.name), f.dataType) for f in df.schema.fields
-                  if f.name not in (key, order)), F.lit(0))
-    tiebreak = F.xxhash64(*[F.col(c) for c in cols])
+    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    leaves = [leaf for f in df.schema.fields if f.name not in (key, order)
+              for leaf in _leaves(F.col(f"`{f.name}`"), f.dataType)]
+    filled = sum((leaf.isNotNull().cast("int") for leaf in leaves), F.lit(0))
+    tiebreak = F.xxhash64(*[F.col(f"`{c}`") for c in cols])
     if latest:
-        rank = F.struct(F.col(order), filled, -tiebreak)
-        picked = F.max_by(row, rank)
+        presence = F.struct(*[leaf.isNotNull() for leaf in leaves]) if leaves else F.lit(0)
+        picked = F.max_by(row, F.struct(F.col(order), filled, presence, -tiebreak))
     else:
-        rank = F.struct(F.col(order), -filled, tiebreak)
-        picked = F.min_by(row, rank)
+        absence = F.struct(*[leaf.isNull() for leaf in leaves]) if leaves else F.lit(0)
+        picked = F.min_by(row, F.struct(F.col(order), -filled, absence, tiebreak))
     return df.groupBy(key).agg(picked.alias("_row")).select("_row.*")
 
 
+def job_view(jobs: DataFrame, columns: list[str]) -> DataFrame:
+    """Select job columns; ``pipeline`` stands for the nested run id only (``pipeline_run``)
+    and ``pipeline_url`` for the nested run link, so the scan reads just those nested fields."""
+    out = []
+    for c in dict.fromkeys(columns):
+        if c == "pipeline":
+            out.append(F.col("pipeline.id").alias("pipeline_run"))
+        elif c == "pipeline_url":
+            out.append(F.col("pipeline.web_url").alias("pipeline_url"))
+        else:
+            out.append(F.col(c))
+    return jobs.select(*out)
+
+
 def latest_per_key(df: DataFrame, key: str = "id", order: str = "fetched_at") -> DataFrame:
     """One row per ``key``: the one with the greatest ``order`` (ties are copies)."""
     return _pick_per_key(df, key, order, latest=True)
@@ -58,7 +74,7 @@ def first_per_key(df: DataFrame, key: str = "id", order: str = "fetched_at") ->
 
 
 def with_run_id(jobs: DataFrame, name: str = "run_id") -> DataFrame:
-    return jobs.withColumn(name, run_id())
+    return jobs.withColumn(name, record_run_id())
 
 
 def raw_jobs(jobs: DataFrame, runs: DataFrame, columns: list[str]) -> DataFrame:
@@ -68,8 +84,8 @@ def raw_jobs(jobs: DataFrame, runs: DataFrame, columns: list[str]) -> DataFrame:
     aggregation keeps the scan and the shuffle narrow. Adds ``run_id``.
     """
     needed = list(dict.fromkeys(["id", "fetched_at", "pipeline", "pipeline_id"] + columns))
-    first = first_per_key(jobs.select(*needed), "id", "fetched_at")
-    first = first.withColumn("run_id", run_id()).drop("pipeline", "pipeline_id")
+    first = first_per_key(job_view(jobs, needed), "id", "fetched_at")
+    first = first.withColumn("run_id", run_id()).drop("pipeline_run", "pipeline_id")
     known = runs.select(F.col("id").alias("run_id"))
     return first.join(known, "run_id", "left_semi")
 
@@ -82,7 +98,7 @@ def normalize_jobs(jobs: DataFrame) -> DataFrame:
     """
     cols = ["id", "fetched_at", "pipeline", "pipeline_id", "stage", "duration",
             "status", "retry", "failure_reason", "name"]
-    latest = latest_per_key(jobs.select(*cols), "id", "fetched_at")
+    latest = latest_per_key(job_view(jobs, cols), "id", "fetched_at")
     return latest.select(
         F.coalesce(run_id(), F.lit(0).cast("bigint")).alias("pipeline_id"),
         F.col("id").alias("job_id"),
@@ -108,7 +124,7 @@ def latest_job_state(jobs: DataFrame) -> DataFrame:
     """Latest known record of each job, with its run id resolved down to the file name."""
     cols = ["id", "project_id", "pipeline", "pipeline_id", "landing_file", "name", "stage",
             "status", "duration", "failure_reason", "retry", "created_at", "fetched_at"]
-    latest = latest_per_key(jobs.select(*cols))
+    latest = latest_per_key(job_view(jobs, cols))
     return latest.select(
         "id", "project_id", run_id_or_file().alias("run_id"), "name", "stage", "status",
         finite("duration").alias("duration"), "failure_reason", "retry", "created_at", "fetched_at")
@@ -130,7 +146,7 @@ def orphan_jobs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     Jobs without a run id are decided without a join (null keys would all meet
     in one shuffle partition); the rest are anti-joined with the landed runs.
     """
-    ids = jobs.select("id", "pipeline", "pipeline_id").withColumn("run_id", run_id())
+    ids = job_view(jobs, ["id", "pipeline", "pipeline_id"]).withColumn("run_id", run_id())
     per_job = ids.groupBy("id").agg(F.max("run_id").alias("run_id"))
     no_run = per_job.where(F.col("run_id").isNull()).withColumn("reason", F.lit("no_run"))
     known = runs.select(F.col("id").alias("run_id"))

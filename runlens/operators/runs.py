@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import finite, run_id, safe_ratio
-from runlens.operators.records import latest_per_key, normalize_jobs
+from runlens.operators.records import job_view, latest_per_key, normalize_jobs
 
 ERROR_SEPARATOR = " | "
 ERROR_TEXT_CHARS = 500
@@ -125,8 +125,8 @@ def stage_bucket(stage: str | F.Column = "stage") -> F.Column:
 def run_bucket_metrics(runs: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per run: job and failure counts, build/test/deploy bucket durations, success flag."""
     base = latest_runs(runs, ["status"])
-    latest = latest_per_key(jobs.select("id", "fetched_at", "pipeline", "pipeline_id", "stage",
-                                        "status", "duration", "retry"))
+    latest = latest_per_key(job_view(jobs, ["id", "fetched_at", "pipeline", "pipeline_id", "stage",
+                                            "status", "duration", "retry"]))
     rows = latest.select(
         run_id().alias("run_id"), stage_bucket("stage").alias("bucket"),
         F.coalesce(finite("duration"), F.lit(0.0)).alias("d"),

@@ -20,16 +20,23 @@ STRUCT_LEAVES = {"pipeline": [f"pipeline.{f}" for f in ("id", "iid", "project_id
                  "user": ['"user".id', '"user".username']}
 
 
-def pick_cte(name: str, table: str, columns: list[str], latest: bool = True) -> str:
-    """One row per id: latest (or first) fetch, then the copy with the most of ``columns`` present."""
-    leaves = [leaf for c in columns if c not in ("id", "fetched_at") for leaf in STRUCT_LEAVES.get(c, [c])]
+# Nested fields a job view reads instead of the whole run record.
+VIEW_LEAVES = {"pipeline": ["pipeline.id"], "pipeline_url": ["pipeline.web_url"]}
+
+
+def pick_cte(name: str, table: str, columns: list[str], latest: bool = True, whole_records: bool = False) -> str:
+    """One row per id: latest (or first) fetch; among copies, most present leaf fields, then
+    fields present earliest in column order. ``whole_records`` counts every nested field."""
+    leaf_map = STRUCT_LEAVES if whole_records else VIEW_LEAVES
+    leaves = [leaf for c in columns if c not in ("id", "fetched_at") for leaf in leaf_map.get(c, [c])]
     filled = " + ".join(f"CAST({c} IS NOT NULL AS INT)" for c in leaves) or "0"
+    presence = "".join(f", ({c} IS NOT NULL) DESC" for c in leaves)
     direction = "DESC" if latest else "ASC"
-    cols = ", ".join(dict.fromkeys(["id", "fetched_at", *columns]))
+    cols = ", ".join(c for c in dict.fromkeys(["id", "fetched_at", *columns]) if c != "pipeline_url")
     return f"""
 {name} AS (
   SELECT {cols} FROM {table}
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at {direction}, ({filled}) DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at {direction}, ({filled}) DESC{presence}) = 1
 )"""
 
 
