@@ -89,7 +89,7 @@ def recompute_recent_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, d
 
 def _feature_store_copies(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
     offline, online = f"{out}/feature_rows", f"{out}/online_features"
-    _t(spark, root, "feature_rows").write.mode("overwrite").parquet(offline)
+    _t(spark, root, "feature_rows").write.mode("overwrite").partitionBy("feature_version").parquet(offline)
     _t(spark, root, "online_features").write.mode("overwrite").parquet(online)
     return offline, online
 
