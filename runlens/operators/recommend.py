@@ -36,13 +36,13 @@ PATTERNS = (
 CONFIDENCE_HIGH_Z = 2.5
 CONFIDENCE_MEDIUM_Z = 2.0
 
-# CI configuration snippets per action (comments only where there is nothing to configure).
+# CI configuration snippets per action, as keys to add to the job (comments only where
+# there is nothing to configure).
 ADVICE_YAML = {
     "cache": "# Cache dependencies per branch\ncache:\n  key: ${CI_COMMIT_REF_SLUG}\n  paths:\n    - node_modules/\n",
-    "parallel": "# Split the test job into shards\ntest:\n  parallel: 3\n  script:\n"
-                "    - pytest --shard=${CI_NODE_INDEX}/${CI_NODE_TOTAL}\n",
-    "retry": "# Retry on infrastructure failures\n.retry_template: &retry\n  retry:\n    max: 2\n    when:\n"
-             "      - runner_system_failure\n      - stuck_or_timeout_failure\n",
+    "parallel": "# Split the test job into shards\nparallel: 3\n",
+    "retry": "# Retry on infrastructure failures\nretry:\n  max: 2\n  when:\n"
+             "    - runner_system_failure\n    - stuck_or_timeout_failure\n",
     "resources": "# Move the build to a runner with more CPU and memory\n",
     "review": "# Review the pipeline configuration\n",
 }

@@ -101,3 +101,33 @@ def test_incremental_refresh_rerun_changes_nothing(spark):
     assert first["runs"]["rows_written"] > 0
     assert second["runs"]["rows_written"] == 0 and second["jobs"]["rows_written"] == 0
     assert stats_before == stats_after
+
+
+def test_advice_snippets_and_evidence(spark, root):
+    import json
+
+    import yaml
+
+    table = report.run_table(spark, root)
+    thr = recommend.learn_thresholds(table)
+    from runlens.operators import clusters
+    advice = recommend.attach_advice(table, thr, clusters.kmeans_clusters(table)).collect()
+    assert len(advice) == table.count()
+    actions = {r["pattern"]: r for r in advice}
+    assert "generic" in actions
+    for r in advice:
+        parsed = yaml.safe_load(r["yaml"]) if r["yaml"] else None
+        if r["pattern"] == "slow_build_stable":
+            assert parsed["cache"]["paths"] == ["node_modules/"] and "CI_COMMIT_REF" in parsed["cache"]["key"]
+        elif r["pattern"] == "slow_tests":
+            assert parsed == {"parallel": 3}
+        elif r["pattern"] == "high_failure":
+            assert parsed["retry"]["max"] == 2
+            assert set(parsed["retry"]["when"]) == {"runner_system_failure", "stuck_or_timeout_failure"}
+        elif r["pattern"] == "generic":
+            assert parsed is None
+        assert r["action_text"] and r["reason"]
+        ev = json.loads(r["evidence"])
+        assert {"pattern", "main_feature", "z", "level", "cluster", "levels"} <= set(ev)
+        assert set(ev["levels"]) == set(recommend.REC_FEATURES)
+        assert ev["level"] == ev["levels"][ev["main_feature"]]
