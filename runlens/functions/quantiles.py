@@ -133,3 +133,58 @@ def with_quantiles(agg, df, value: str, probs: Sequence[float], by: Sequence[str
     if by:
         return agg.join(q, list(by), "left")
     return agg.withColumn("_g", F.lit(0)).join(F.broadcast(q.withColumn("_g", F.lit(0))), "_g", "left").drop("_g")
+
+
+# Grid of sketch quantiles used to bracket arbitrary per-group ranks.
+RANK_GRID = 1000
+
+
+def values_at_ranks(df, value: str, targets, by: Sequence[str], accuracy: int = BRACKET_ACCURACY,
+                    grid: int = RANK_GRID):
+    """Exact values at given 1-based ranks (ascending order) per group.
+
+    ``targets`` has the group columns, ``_t`` (a target id) and ``_rank``.
+    Returns the group columns, ``_t`` and ``_value``. Groups of at most
+    ``accuracy`` values read their sorted list (bounded by ``accuracy``).
+    Larger groups bracket each rank between two points of a grid of sketch
+    quantiles (rank error at most n/accuracy), count exactly below the bracket
+    and rank the distinct values inside it: about n/grid + 4n/accuracy values
+    per target, never the whole group.
+    """
+    from pyspark.sql import Window
+
+    keys = list(by)
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    probs = [i / grid for i in range(grid + 1)]
+    sketch = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", F.array(*[F.lit(p) for p in probs]), accuracy).alias("_grid"))
+    small = sketch.where(F.col("_n") <= accuracy).select(*keys)
+    sorted_small = vals.join(small, keys, "left_semi").groupBy(*keys).agg(
+        F.array_sort(F.collect_list("_v")).alias("_sorted"))
+    small_out = targets.join(sorted_small, keys, "inner").select(
+        *keys, "_t", F.element_at("_sorted", F.col("_rank").cast("int")).alias("_value"))
+
+    margin = 2.0 / accuracy
+    large = sketch.where(F.col("_n") > accuracy)
+    frac = F.col("_rank") / F.col("_n")
+    lo_i = F.greatest(F.lit(0), F.floor((frac - margin) * grid)).cast("int")
+    hi_i = F.least(F.lit(grid), F.ceil((frac + margin) * grid)).cast("int")
+    brackets = targets.join(large, keys, "inner").select(
+        *keys, "_t", "_rank", F.element_at("_grid", lo_i + 1).alias("_lo"),
+        F.element_at("_grid", hi_i + 1).alias("_hi"))
+    joined = vals.join(brackets, keys, "inner")
+    below = joined.groupBy(*keys, "_t").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    counted = (joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+               .groupBy(*keys, "_t", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    running = Window.partitionBy(*keys, "_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_last", F.sum("_c").over(running)).withColumn(
+        "_first", F.col("_last") - F.col("_c") + 1)
+    want = below.join(brackets.select(*keys, "_t", "_rank"), keys + ["_t"], "inner").select(
+        *keys, "_t", (F.col("_rank") - F.col("_below")).alias("_r"))
+    hit = ranked.join(want, keys + ["_t"], "right").where(
+        F.col("_first").isNull() | ((F.col("_first") <= F.col("_r")) & (F.col("_r") <= F.col("_last"))))
+    large_out = hit.groupBy(*keys, "_t").agg(F.max("_v").alias("_v")).select(
+        *keys, "_t", F.when(F.col("_v").isNull(), F.raise_error(F.lit("rank bracket missed its rank")))
+        .otherwise(F.col("_v")).alias("_value"))
+    return small_out.unionByName(large_out)

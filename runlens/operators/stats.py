@@ -51,24 +51,48 @@ def describe_metrics(table: DataFrame, columns: Sequence[str] = RUN_FEATURES,
         F.col("_p")[3].alias("p95"), F.col("_p")[4].alias("p99"), "min", "max", "count")
 
 
-def stage_profile(table: DataFrame) -> DataFrame:
+def stage_profile(table: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Mean, median and p95 of each stage's duration over all runs, 0 where a run lacks it.
 
-    The zeros are not materialised: each stage gets one row of value 0 weighted
-    by the number of runs without that stage, and the percentile aggregate takes
-    that weight as a frequency.
+    The zeros are not materialised. Over N runs, a stage present in m of them
+    has N - m padding zeros; a rank in that padded order maps to a rank among
+    the m present values (negatives come before the zeros, positives after),
+    whose values come from ``values_at_ranks``, so no task holds a stage's runs.
     """
-    present = table.select(F.explode("stage_durations").alias("stage", "value"))
-    per_stage = present.groupBy("stage").agg(F.count(F.lit(1)).alias("m"))
+    from runlens.functions.quantiles import BRACKET_ACCURACY, values_at_ranks
+
+    probs = [0.5, 0.95]
+    present = table.select(F.explode("stage_durations").alias("stage", "value")).select(
+        "stage", F.col("value").cast("double").alias("value"))
     total = table.agg(F.count(F.lit(1)).alias("n_runs"))
-    padding = with_scalar_row(per_stage, total).select(
-        "stage", F.lit(0.0).alias("value"), (F.col("n_runs") - F.col("m")).alias("freq"))
-    rows = present.select("stage", F.col("value").cast("double"), F.lit(1).cast("bigint").alias("freq"))
-    weighted = rows.unionByName(padding.where(F.col("freq") > 0))
-    agg = weighted.groupBy("stage").agg(
-        (F.sum(F.col("value") * F.col("freq")) / F.sum("freq")).alias("mean"),
-        exact_percentiles("value", [0.5, 0.95], "freq").alias("_p"))
-    return agg.select("stage", "mean", F.col("_p")[0].alias("median"), F.col("_p")[1].alias("p95"))
+    per_stage = with_scalar_row(present.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("m"), F.sum("value").alias("total"),
+        F.count_if(F.col("value") < 0).alias("neg"), F.count_if(F.col("value") == 0).alias("zeros")), total)
+    pad = F.col("n_runs") - F.col("m")
+    targets = []
+    for i, p in enumerate(probs):
+        pos = (F.col("n_runs") - 1) * F.lit(p)
+        for side, rank in (("lo", F.floor(pos) + 1), ("hi", F.ceil(pos) + 1)):
+            present_rank = (F.when(rank <= F.col("neg"), rank)
+                            .when(rank <= F.col("neg") + F.col("zeros") + pad, F.lit(None))
+                            .otherwise(rank - pad))
+            targets.append(F.struct(F.lit(f"{i}{side}").alias("_t"), present_rank.alias("_rank")))
+    wanted = per_stage.select("stage", F.explode(F.array(*targets)).alias("x")).select("stage", "x.*")
+    found = values_at_ranks(present, "value", wanted.where(F.col("_rank").isNotNull()), ["stage"],
+                            accuracy=accuracy or BRACKET_ACCURACY)
+    values = wanted.join(found, ["stage", "_t"], "left").select(
+        "stage", "_t", F.coalesce("_value", F.lit(0.0)).alias("_value"))
+    pivot = values.groupBy("stage").agg(*[F.max(F.when(F.col("_t") == t, F.col("_value"))).alias(f"v{t}")
+                                          for i in range(len(probs)) for t in (f"{i}lo", f"{i}hi")])
+    out = per_stage.join(pivot, "stage")
+    cols = []
+    for i, p in enumerate(probs):
+        pos = (F.col("n_runs") - 1) * F.lit(p)
+        lower, higher = F.floor(pos), F.ceil(pos)
+        lo_v, hi_v = F.col(f"v{i}lo"), F.col(f"v{i}hi")
+        cols.append(F.when(lower == higher, lo_v).otherwise((higher - pos) * lo_v + (pos - lower) * hi_v))
+    return out.select("stage", (F.col("total") / F.col("n_runs")).alias("mean"),
+                      cols[0].alias("median"), cols[1].alias("p95"))
 
 
 def duration_profile(table: DataFrame) -> DataFrame:

@@ -35,3 +35,26 @@ def test_global_matches_spark(spark):
     rng = np.random.default_rng(9)
     df = spark.createDataFrame([(float(x),) for x in rng.exponential(3.0, 4000)] + [(None,)], "v double")
     _compare(df, [], 200)
+
+
+@pytest.mark.parametrize("accuracy", [40, 100_000])
+def test_stage_profile_with_padding_matches_materialised_zeros(spark, accuracy):
+    from runlens.operators.stats import stage_profile
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(400):
+        stages = {}
+        if i % 3:
+            stages["build"] = float(rng.integers(0, 5))
+        if i % 5 == 0:
+            stages["test"] = float(rng.normal(10, 3))
+        if i % 7 == 0:
+            stages["odd"] = float(rng.normal(0, 1))  # negative and positive values
+        rows.append((i, stages))
+    table = spark.createDataFrame(rows, "run_id long, stage_durations map<string,double>")
+    got = {r["stage"]: r for r in stage_profile(table, accuracy=accuracy).collect()}
+    for stage in ("build", "test", "odd"):
+        full = np.array([r[1].get(stage, 0.0) for r in rows])
+        assert abs(got[stage]["mean"] - full.mean()) < 1e-9
+        assert abs(got[stage]["median"] - np.quantile(full, 0.5)) < 1e-9
+        assert abs(got[stage]["p95"] - np.quantile(full, 0.95)) < 1e-9
