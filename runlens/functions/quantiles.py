@@ -40,7 +40,7 @@ BRACKET_ACCURACY = 100_000
 
 
 def grouped_exact_quantiles(df, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                            accuracy: int = BRACKET_ACCURACY, out: str = "quantiles"):
+                            accuracy: int = BRACKET_ACCURACY, out: str = "quantiles", counts=None):
     """Exact linearly interpolated percentiles per group, without gathering a large group in one task.
 
     Returns one row per group that has non-null values: the group columns, ``n``
@@ -62,6 +62,10 @@ def grouped_exact_quantiles(df, value: str, probs: Sequence[float], by: Sequence
 
     Only step 3 orders rows: at most about ``6 n / accuracy`` distinct values per
     group and probability.
+
+    ``counts`` (the group columns and ``n``, the number of non-null values) may
+    be passed when the caller already has it; sketches are then built for the
+    large groups only.
     """
     from pyspark.sql import Window
 
@@ -73,9 +77,21 @@ def grouped_exact_quantiles(df, value: str, probs: Sequence[float], by: Sequence
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if not by:
         vals = vals.withColumn("_g", F.lit(0))
-    sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("_b"))
+    def sketches(rows):
+        return rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("_b"))
+
+    if counts is None:
+        sketch = sketches(vals)
+    else:
+        sized = counts.select(*by, "n").where(F.col("n") > 0)
+        if not by:
+            sized = sized.withColumn("_g", F.lit(0))
+        big = sized.where(F.col("n") > accuracy).select(*keys)
+        sketch = sized.where(F.col("n") <= accuracy).withColumn("_b", F.lit(None).cast("array<double>")) \
+            .unionByName(sketches(vals.join(big, keys, "left_semi") if by else
+                                  vals.join(F.broadcast(big), keys, "left_semi")))
 
     def join_groups(rows, groups, how="inner"):
         # Group-level tables hold one row per group; with no grouping that single
@@ -123,13 +139,15 @@ def grouped_exact_quantiles(df, value: str, probs: Sequence[float], by: Sequence
     return result.drop("_g") if not by else result
 
 
-def with_quantiles(agg, df, value: str, probs: Sequence[float], by: Sequence[str] = (), out: str = "_p"):
+def with_quantiles(agg, df, value: str, probs: Sequence[float], by: Sequence[str] = (), out: str = "_p",
+                   count_col: str | None = None):
     """Attach exact percentiles of ``value`` per group to a per-group aggregate ``agg``.
 
     Groups without values get a null array; with no grouping, ``agg`` has one
     row and keeps it even when ``df`` is empty.
     """
-    q = grouped_exact_quantiles(df, value, probs, by=by, out=out).drop("n")
+    counts = agg.select(*by, F.col(count_col).alias("n")) if count_col else None
+    q = grouped_exact_quantiles(df, value, probs, by=by, out=out, counts=counts).drop("n")
     if by:
         return agg.join(q, list(by), "left")
     return agg.withColumn("_g", F.lit(0)).join(F.broadcast(q.withColumn("_g", F.lit(0))), "_g", "left").drop("_g")
