@@ -1,4 +1,7 @@
-"""Fetch dedup, run ids, daily metrics edge cases and per-run tables on hand-built rows."""
+"""Fetch dedup, run ids, daily metrics edge cases and per-run tables on hand-built rows.
+
+The job records and failure texts are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Keyword rules and log snippets on small hand-built rows."""
+"""Keyword rules and log snippets on small hand-built rows.
+
+All failure texts and log lines here are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 
