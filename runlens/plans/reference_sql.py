@@ -759,6 +759,95 @@ SELECT s.* FROM stored s ANTI JOIN computed c USING (project_id, job_name, day)
 RECOMPUTE_RECENT_DAYS = upserted_stats(
     f"{UTC_DAY.format(c='created_at')} BETWEEN DATE '2024-08-29' AND DATE '2024-09-01'")
 
+# Log snippets and the failed-job report -------------------------------------------------------------
+
+# Unicode whitespace, as Java's (?U)\s matches it.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_ERROR_LINE = " OR ".join(f"contains(upper(x), '{w}')" for w in
+                          ("ERROR", "FAIL", "EXCEPTION", "FATAL", "TRACEBACK", "✖", "❌"))
+
+
+def _cut_sql(expr: str) -> str:
+    return (f"CASE WHEN length({expr}) > 2000 THEN substring({expr}, 1, 2000) || chr(10) || '... (truncated)' "
+            f"ELSE {expr} END")
+
+
+LOG_SNIPPETS = f"""
+WITH logs AS (
+  SELECT job_id, arg_max(log, length(log)) AS log FROM ci_job_logs GROUP BY job_id
+), l AS (
+  SELECT job_id, log, string_split(log, chr(10)) AS lines FROM logs
+), h AS (
+  SELECT job_id, log, lines, len(lines) AS n,
+         list_max(list_transform(lines, lambda x, i:
+           CASE WHEN i - 1 > greatest(0, len(lines) - 200) AND ({_ERROR_LINE}) THEN i - 1 END)) AS hit
+  FROM l
+), t AS (
+  SELECT *, list_slice(lines, n - least(n, 100) + 1, n) AS tail FROM h
+), k AS (
+  SELECT *, list_filter(list_transform(tail, lambda x, i:
+              CASE WHEN NOT regexp_full_match(x, '{_WS}*') THEN i END), lambda y: y IS NOT NULL)[1] AS first_text
+  FROM t
+), s AS (
+  SELECT *,
+    array_to_string(list_slice(lines, greatest(0, hit - 5) + 1, n), chr(10)) AS around,
+    CASE WHEN first_text IS NULL THEN '' ELSE array_to_string(list_slice(tail, first_text, len(tail)), chr(10))
+    END AS tail_text
+  FROM k
+)
+SELECT job_id,
+  CASE WHEN log IS NULL OR regexp_full_match(log, '{_WS}*') THEN NULL
+       WHEN n <= 10 THEN substring(log, 1, 2000)
+       WHEN hit IS NOT NULL THEN {_cut_sql("around")}
+       WHEN length(regexp_replace({_cut_sql("tail_text")}, '^{_WS}+|{_WS}+$', '', 'g')) < 50 THEN NULL
+       ELSE {_cut_sql("tail_text")} END AS snippet
+FROM s
+"""
+
+
+def _category_sql(text: str) -> str:
+    """The error-category rules as a SQL CASE over lower-cased ``text``."""
+    from runlens.functions.text import ERROR_CATEGORY_RULES, UNKNOWN_CATEGORY
+    arms = []
+    for name, tests in ERROR_CATEGORY_RULES:
+        cond = " OR ".join("(" + " AND ".join(f"contains({text}, '{w}')" for w in words) + ")" for words in tests)
+        arms.append(f"WHEN {cond} THEN '{name}'")
+    return f"CASE {' '.join(arms)} ELSE '{UNKNOWN_CATEGORY}' END"
+
+
+def _remedies_sql() -> str:
+    from runlens.functions.text import ERROR_REMEDIES
+    rows = ", ".join("('{}', [{}])".format(k, ", ".join("'" + t.replace("'", "''") + "'" for t in v))
+                     for k, v in ERROR_REMEDIES.items())
+    return f"SELECT * FROM (VALUES {rows}) AS rem(category, remedies)"
+
+
+JOB_ERROR_REPORT = f"""
+WITH {latest_jobs(["pipeline", "pipeline_id", "pipeline_url", "landing_file", "name", "stage", "status",
+                   "failure_reason"]).strip()},
+{pick_cte("runs_now", "ci_runs", ["web_url"]).strip()}, f AS (
+  SELECT id AS job_id,
+         coalesce(pipeline.id, pipeline_id,
+                  TRY_CAST(nullif(regexp_extract(landing_file, 'jobs_(\\d+)', 1), '') AS BIGINT)) AS run_id,
+         name AS job_name, stage, failure_reason, pipeline.web_url AS nested_url,
+         coalesce({_category_sql("lower(failure_reason)")}, 'unknown') AS category
+  FROM latest_jobs WHERE status = 'failed'
+)
+SELECT f.job_id, f.run_id, f.job_name, f.stage, f.failure_reason, f.category, rem.remedies,
+       coalesce(snip.snippet, f.failure_reason) AS evidence, coalesce(r.web_url, f.nested_url) AS run_url
+FROM f
+LEFT JOIN runs_now r ON r.id = f.run_id
+LEFT JOIN ({LOG_SNIPPETS}) snip ON snip.job_id = f.job_id
+LEFT JOIN ({_remedies_sql()}) rem ON rem.category = f.category
+"""
+
+ERROR_REMEDIES = f"""
+WITH {latest_jobs(["failure_reason"]).strip()}, c AS (
+  SELECT id AS job_id, coalesce({_category_sql("lower(failure_reason)")}, 'unknown') AS category FROM latest_jobs
+)
+SELECT c.job_id, c.category, rem.remedies FROM c LEFT JOIN ({_remedies_sql()}) rem ON rem.category = c.category
+"""
+
 REFERENCE_SQL = {
     "daily_job_metrics": DAILY_JOB_METRICS,
     "normalize_jobs": NORMALIZE_JOBS,
@@ -815,6 +904,9 @@ REFERENCE_SQL = {
     "estimate_gain": ESTIMATE_GAIN,
     "build_job_features": BUILD_JOB_FEATURES,
     "recompute_recent_days": RECOMPUTE_RECENT_DAYS,
+    "log_snippets": LOG_SNIPPETS,
+    "job_error_report": JOB_ERROR_REPORT,
+    "error_remedies": ERROR_REMEDIES,
 }
 
 
