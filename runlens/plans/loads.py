@@ -160,7 +160,7 @@ def incremental_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
         raw = raw.drop("day")
         raw_read = raw.count()
         metric_keys = incremental.upsert_by_day(stats_path, daily.daily_metrics_with_errors(raw),
-                                                staging_root=f"{out}/staging")
+                                                staging_root=f"{out}/staging", keep_unchanged_stamp=True)
     counts.append(("metrics", raw_read, metric_keys))
     stats = _read_stats(spark, stats_path)
     window = incremental.window_rows(stats, as_of, 30)

@@ -39,3 +39,21 @@ def test_ingest_jobs_rejects_and_reruns(spark):
                                           read_table(spark, root, "ingest_marks"))
     assert incremental.append_new_ids(accepted.withColumn("day", F.to_date("created_at")), f"{out}/jobs_raw") == 0
     assert spark.read.parquet(f"{out}/jobs_raw").count() == n
+
+
+def test_upsert_stamps_replaced_rows_and_keeps_the_rest(spark):
+    import datetime as dt
+
+    root = data_root("sf0.01")
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    out = loads.upsert_daily_metrics(spark, root)
+    stored = read_table(spark, root, "daily_job_stats").select(
+        "project_id", "job_name", "day", F.col("updated_at").alias("old"))
+    from runlens.plans import report
+    keys = report.daily_job_metrics(spark, root).select("project_id", "job_name", "day")
+    fresh = out.join(keys, ["project_id", "job_name", "day"], "left_semi")
+    assert fresh.where(F.col("updated_at") < F.lit(before)).count() == 0
+    kept = out.join(keys, ["project_id", "job_name", "day"], "left_anti").join(
+        stored, ["project_id", "job_name", "day"])
+    assert kept.count() > 0 and kept.where(F.col("updated_at") != F.col("old")).count() == 0
+    assert out.count() == keys.union(stored.select("project_id", "job_name", "day")).distinct().count()
