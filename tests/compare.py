@@ -65,9 +65,10 @@ def normalized(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-6) -> None:
     got = spark_df.toPandas()
+    zone = spark_df.sparkSession.conf.get("spark.sql.session.timeZone")
     for field in spark_df.schema.fields:
         if field.dataType.typeName() == "timestamp":
-            got[field.name] = pd.to_datetime(got[field.name]).dt.tz_localize("UTC")
+            got[field.name] = pd.to_datetime(got[field.name]).dt.tz_localize(zone)
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a, b = normalized(got, list(got.columns)), normalized(expected, list(expected.columns))
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
