@@ -78,3 +78,15 @@ def test_every_reference_has_a_job():
 def test_job_matches_reference_sql(spark, name, scale):
     root = data_root(scale)
     assert_same_rows(JOBS[name](spark, root), duckdb_rows(root, REFERENCE_SQL[name]))
+
+
+@pytest.mark.parametrize("name", ["daily_job_metrics", "late_arrivals", "list_predictions", "daily_error_categories",
+                                  "recompute_recent_days"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    root = data_root("sf0.01")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(JOBS[name](spark, root), duckdb_rows(root, REFERENCE_SQL[name]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
