@@ -27,7 +27,7 @@ from runlens.llm.frames import annotate
 
 SHARD_IDS = 1 << 20
 PART_BYTES = 24 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 LETTERS_PER_CALL = 4000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe, which may belong to a word
 
@@ -99,7 +99,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int, least: int =
     """Replace pairs by new symbols from ``first_symbol`` on, while some pair occurs ``least`` times.
 
     ``ends`` are the positions after each document; no pair crosses them. Each pass
-    replaces the pairs that are at least a quarter as frequent as the commonest.
+    replaces the pairs that are at least a sixteenth as frequent as the commonest.
     Where chosen pairs overlap, the leftmost is replaced. Returns symbols, ends,
     rules and the number of ids that each rule stands for.
     """
@@ -119,7 +119,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int, least: int =
         counts = np.diff(np.append(at, len(ordered)))
         if counts.max() < least:
             break
-        often = np.flatnonzero(counts >= max(least, counts.max() // 4))
+        often = np.flatnonzero(counts >= max(least, counts.max() // 16))
         chosen = ordered[at[often[np.argsort(-counts[often], kind="stable")]]][:room - len(rules)]
         # A table by hash tells which pairs were chosen. Of two pairs with one slot, the rarer waits for a later pass.
         slot = _slot(chosen, slots)
@@ -203,7 +203,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end: int, key
         return work
 
     fields = StructType([StructField("text", BinaryType()), StructField("part", IntegerType())])
-    encoded = annotate(rows, ["text", "id"], start, fields)
+    encoded = annotate(rows, ["text", "id"], start, fields, block_bytes=2 << 20)
     first = Tokenizer.from_str(definition).get_vocab_size()
     wide = "<u2" if first <= 0xC800 else "<u4"
 
