@@ -134,7 +134,9 @@ def grouped_exact_quantiles(df, value: str, probs: Sequence[float], by: Sequence
                      F.raise_error(F.lit("quantile bracket missed its rank"))).otherwise(interp)
     values = picked.select(*keys, F.struct("_i", checked.alias("_q")).alias("e")).groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list("e")), lambda e: e["_q"]).alias(out))
-    large_out = brackets.select(*keys, "n").join(values, keys, "inner")
+    # A bracket that misses its rank leaves a gap, which must not shift the percentiles after it.
+    large_out = brackets.select(*keys, "n").join(values, keys, "left").withColumn(
+        out, F.when(F.size(out) == k, F.col(out)).otherwise(F.raise_error(F.lit("quantile bracket missed its rank"))))
     result = small_out.unionByName(large_out)
     return result.drop("_g") if not by else result
 

@@ -38,69 +38,69 @@ ERROR_TAG_RULES = (
 # Three remedies per error category, most useful first.
 ERROR_REMEDIES = {
     "timeout": (
-        "Raise the job timeout or split the job into smaller steps",
-        "Cache dependencies and artifacts so the job does less work per run",
-        "Check the runner for slow disks, network or CPU contention",
+        "Compare the step durations with those of the last green run to see which one hangs",
+        "Let long suites run as parallel shards",
+        "Print progress regularly, so that a stuck command shows",
     ),
     "missing_library": (
-        "Declare the missing package in the project's dependency file",
-        "Pin dependency versions and rebuild the environment from the lock file",
-        "Check that the import path and package name are spelled correctly",
+        "Install from the lock file in a clean container and see whether the import works there",
+        "Look for a dependency group that the job's install command leaves out",
+        "Check that the interpreter that runs the job is the one the packages went to",
     ),
     "node_package": (
-        "Delete the lock file conflict and reinstall with a clean cache",
-        "Pin the Node.js and package manager versions used by the job",
-        "Resolve peer dependency conflicts reported by the package manager",
+        "Commit the lock file and install with the command that refuses to change it",
+        "Compare the engine range in package.json with the runtime of the image",
+        "Print the dependency tree of the package named in the log",
     ),
     "network": (
-        "Retry the step with backoff for transient network failures",
-        "Check that the service or registry the job contacts is reachable",
-        "Use a local mirror or cache for downloaded dependencies",
+        "Resolve and call the failing host from the same runner",
+        "See whether other jobs failed against that host at the same minute",
+        "Let a proxy inside the cluster serve what is fetched in every run",
     ),
     "permission": (
-        "Check the credentials and token scopes the job uses",
-        "Verify file modes and the user the job runs as",
-        "Grant the job's service account access to the protected resource",
+        "Find out which identity the job ran under and what it may do",
+        "See whether the variable is protected and the branch is not",
+        "Renew the token if it worked yesterday",
     ),
     "memory": (
-        "Run the job on a runner with more memory",
-        "Lower parallelism or batch sizes inside the job",
-        "Look for memory leaks in the tested code or the build tools",
+        "Record the peak use of each process to find the one that grows",
+        "Start fewer workers than the runner has cores",
+        "Stream large inputs and fixtures where the code now loads them whole",
     ),
     "disk": (
-        "Clean build caches and old artifacts on the runner",
-        "Expire artifacts sooner and keep fewer of them",
-        "Use a runner with a larger disk",
+        "List the largest folders when the job starts and when it fails",
+        "Make the checkout shallow and leave out large files that the job never opens",
+        "Give each job a volume that ends with it",
     ),
     "test_failure": (
-        "Read the failing test's output and fix the code or the test",
-        "Quarantine tests that fail intermittently and track them",
-        "Run the failing tests locally with the same environment",
+        "Run the named test alone with the seed from the log",
+        "Look at what the commits since the last pass changed under that test",
+        "If it passes alone, search for state that an earlier test leaves behind",
     ),
     "code": (
-        "Fix the syntax or compilation error reported in the log",
-        "Run the linter and compiler before pushing",
-        "Check that the toolchain version matches the project's",
+        "Open the first reported line; later messages often follow from it",
+        "Build the merge result, as the branch alone may compile",
+        "Add the check that failed to the hooks that run before a commit",
     ),
     "docker": (
-        "Check that the image name, tag and registry are correct",
-        "Log in to the registry before pulling private images",
-        "Rebuild the image and check the Dockerfile steps",
+        "Pull the image by digest on the runner to tell a missing image from a refused login",
+        "See whether the daemon runs and the job may use its socket",
+        "Build up to the failing layer and open a shell in it",
     ),
     "rate_limit": (
-        "Add backoff and retries to calls against rate-limited services",
-        "Authenticate to raise the rate limit",
-        "Cache responses or dependencies to make fewer calls",
+        "Count the calls that one run makes and merge those that repeat",
+        "Spread scheduled jobs over the hour",
+        "Wait for as long as the response asks before trying again",
     ),
     "database": (
-        "Check that the database service is started and reachable",
-        "Run migrations before the tests that need them",
-        "Check connection settings and credentials for the database",
+        "Wait for a successful query, not for an open port, before the tests start",
+        "Compare the schema version with the one the code expects",
+        "Look for sessions of earlier jobs that still hold locks",
     ),
     UNKNOWN_CATEGORY: (
-        "Read the full job log to find the first error",
-        "Re-run the job to check whether the failure repeats",
-        "Compare with the last successful run of the same job",
+        "Search the log upwards from its end for the first command that returned an error",
+        "Turn on tracing of the shell and run the job once more",
+        "Add a rule for this message if it comes back",
     ),
 }
 

@@ -57,7 +57,9 @@ def feature_window(features: DataFrame, start=None, end=None) -> DataFrame:
 def payload_map(payload: str | F.Column = "payload") -> F.Column:
     """A payload as map<string,double>: JSON text is parsed, non-numeric values become null."""
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.transform_values(F.from_json(c, "map<string,string>"), lambda k, v: v.try_cast("double"))
+    kind = lambda v: F.schema_of_variant(v)
+    number = lambda k, v: F.when(kind(v).isin("BIGINT", "DOUBLE") | kind(v).startswith("DECIMAL"), F.try_variant_get(v, "$", "double"))
+    return F.transform_values(F.from_json(c, "map<string,variant>"), number)
 
 
 def expand_features(df: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from runlens.functions.columns import as_date
 from runlens.functions.quantiles import with_quantiles
 from runlens.operators import forest
 from runlens.operators.features import FEATURES, apply_scaler, expand_features, feature_window, scaler_stats
+from runlens.sources.tables import read_stored
 
 TRAIN_TREES = 200
 CONTAMINATION = 0.1
@@ -130,8 +132,11 @@ def train_model_version(features: DataFrame, registry: DataFrame, store: ModelSt
     others = registry.where(F.col("model_version") != version).select(*entry.columns) \
         .withColumn("is_current", F.lit(False))
     new_registry = others.unionByName(entry)
-    # The registry is tiny (one row per version); written last and whole.
-    new_registry.coalesce(1).write.mode("overwrite").parquet(store.registry)
+    # The registry is tiny (one row per version); written last and whole. It may be the table that is being read, so the
+    # new one is complete beside it before it takes its place.
+    staging = f"{store.registry}_staging/{version}-{uuid.uuid4().hex}"
+    new_registry.coalesce(1).write.parquet(staging)
+    spark.read.parquet(staging).coalesce(1).write.mode("overwrite").parquet(store.registry)
     out = spark.createDataFrame([metrics], METRICS_SCHEMA)
     return out.select(
         F.lit(version).alias("model_version"), F.lit(int(feature_version)).alias("feature_version"),
@@ -199,10 +204,7 @@ def append_predictions(batch: DataFrame, table_path: str, existing: DataFrame |
     """
     spark = batch.sparkSession
     if existing is None:
-        try:
-            existing = spark.read.parquet(table_path)
-        except Exception:  # the table does not exist yet
-            existing = None
+        existing = read_stored(spark, table_path)
     first = batch.groupBy("run_id", "model_version").agg(
         F.min_by(F.struct(*[c for c in batch.columns if c not in ("run_id", "model_version")]),
                  F.struct("created_at", "score")).alias("_r")).select("run_id", "model_version", "_r.*")

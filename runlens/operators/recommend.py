@@ -225,7 +225,8 @@ def recommend(table: DataFrame, trees: int = 100, contamination: float = 0.1, se
 
 def recommendation_summary(recs: DataFrame) -> DataFrame:
     """Count and total gain per category, plus a grand-total row with a null category."""
-    agg = recs.rollup("category").agg(F.count(F.lit(1)).alias("recommendations"),
-                                      F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain_seconds"))
+    measures = [F.count(F.lit(1)).alias("recommendations"), F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain_seconds")]
+    total = recs.agg(*measures).withColumn("category", F.lit(None).cast("string"))  # one row even without recommendations
+    agg = recs.groupBy("category").agg(*measures).unionByName(total)
     return agg.select("category", "recommendations", "gain_seconds",
                       (F.col("gain_seconds") / 60.0).alias("gain_minutes"))

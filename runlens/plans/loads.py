@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import utc_day
+from runlens.functions.columns import as_date, utc_day
 from runlens.functions.jsonify import sanitize_records as sanitize_job_records
 from runlens.operators import daily, features, incremental
 from runlens.plans.modeling import DEFAULT_AS_OF
 from runlens.session import new_work_dir
-from runlens.sources.tables import read_table
+from runlens.sources.tables import read_stored, read_table
 
 
 def _t(spark, root, name):
@@ -28,9 +28,13 @@ def after_watermark(spark: SparkSession, root: str) -> DataFrame:
     return incremental.after_watermark(_t(spark, root, "ci_job_records"), _t(spark, root, "ingest_marks"))
 
 
-def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
-    return incremental.advance_watermark(_t(spark, root, "ci_runs"), _t(spark, root, "ci_job_records"),
-                                         _t(spark, root, "ingest_marks"))
+def advance_watermark(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the advanced marks to ``<out>/ingest_marks`` and return them."""
+    path = f"{out or new_work_dir(spark, 'marks')}/ingest_marks"
+    marks = _t(spark, root, "ingest_marks")
+    incremental.store_marks(incremental.advance_watermark(_t(spark, root, "ci_runs"), _t(spark, root, "ci_job_records"), marks),
+                            marks, path)
+    return spark.read.parquet(path).drop("updated_at")
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -120,13 +124,12 @@ def incremental_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     marks table is written last; running again over the same input adds no raw
     rows and leaves every table's content unchanged.
     """
+    as_of = as_date(as_of)
     out = out or new_work_dir(spark, "refresh")
     runs, jobs, marks = (_t(spark, root, n) for n in ("ci_runs", "ci_job_records", "ingest_marks"))
     marks_path = f"{out}/ingest_marks"
-    try:
-        marks = spark.read.parquet(marks_path)
-    except Exception:  # first run: start from the stored marks
-        pass
+    stored_marks = read_stored(spark, marks_path)
+    marks = marks if stored_marks is None else stored_marks
     counts = []
     run_rows = incremental.ingest_runs(runs, marks)
     runs_read = runs.count()
@@ -140,40 +143,22 @@ def incremental_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     counts.append(("jobs", jobs_read, added_jobs))
     counts.append(("rejected_jobs", jobs_read, rejected_rows))
     stats_path = f"{out}/daily_job_stats"
-    try:
-        spark.read.parquet(stats_path)
-    except Exception:  # first run: copy the stored metrics in
+    if read_stored(spark, stats_path) is None:  # first run: copy the stored metrics in
         incremental.store_daily_stats(_t(spark, root, "daily_job_stats"), stats_path)
-    raw_path = f"{out}/jobs_raw"
-    try:
-        raw_table = spark.read.parquet(raw_path)
-    except Exception:  # nothing loaded
-        raw_table = None
-    metric_keys = 0
-    raw_read = 0
-    if raw_table is not None:
-        raw = raw_table.select("id", "project_id", "name", "created_at", "status", "duration",
-                               F.col("retry_count").alias("retry"), "failure_reason", "day")
-        if days and days < incremental.ALL_HISTORY_DAYS:
-            lo = as_of - dt.timedelta(days=days)
-            raw = raw.where((F.col("day") >= F.lit(lo)) & (F.col("day") <= F.lit(as_of)))
-        raw = raw.drop("day")
-        raw_read = raw.count()
-        metric_keys = incremental.upsert_by_day(stats_path, daily.daily_metrics_with_errors(raw),
-                                                staging_root=f"{out}/staging", keep_unchanged_stamp=True)
+    # Whole days are recomputed from all landed jobs, not only those past the mark.
+    raw = incremental.recent_raw_jobs(jobs, runs, as_of, days)
+    raw_read = raw.count()
+    metric_keys = incremental.upsert_by_day(stats_path, daily.daily_metrics_with_errors(raw),
+                                            staging_root=f"{out}/staging", keep_unchanged_stamp=True)
     counts.append(("metrics", raw_read, metric_keys))
     stats = _read_stats(spark, stats_path)
     window = incremental.window_rows(stats, as_of, 30)
     new = features.build_job_features(stats, as_of, 30, 1)
     offline, online = f"{out}/feature_rows", f"{out}/online_features"
-    try:
-        spark.read.parquet(offline)
-    except Exception:  # first run: copy the stored feature stores in
+    if read_stored(spark, offline) is None:  # first run: copy the stored feature stores in
         _feature_store_copies(spark, root, out)
     written = incremental.upsert_features(new, offline, online)
     counts.append(("features", window.count(), written))
     new_marks = incremental.advance_watermark(runs, jobs, marks)
-    staging = f"{out}/staging/marks"
-    new_marks.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(marks_path)
+    incremental.store_marks(new_marks, marks, marks_path)
     return spark.createDataFrame(counts, "stage string, rows_read bigint, rows_written bigint")

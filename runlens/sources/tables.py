@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,3 +14,13 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     """Read one table; selecting ``columns`` here lets the scan prune the rest."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a table that a job keeps, or None before its first write. Any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
