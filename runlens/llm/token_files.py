@@ -14,6 +14,7 @@ of 16 bits where all symbols fit, else 32; ``sizes`` always has 32.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,7 +48,7 @@ class WordEncoder:
         self.end = np.array([end], self.dtype).tobytes()
         mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.last = np.array([bool(mark) and (self.tokenizer.id_to_token(i) or "").endswith(mark) for i in range(size)])
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
@@ -81,17 +82,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text and the end id."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        folded = [w.encode().lower().decode() for w in new]  # bytes fold A-Z only
+        words = [(t or "").encode().lower().replace(b"\n", b" ").split(b" ") for t in texts]  # bytes fold A-Z only
+        seen = set().union(*words)
+        if len(self.known) > CACHED_WORDS:  # what turns up again is worth keeping
+            self.known = {w: self.known[w] for w in seen & self.known.keys()}
+        new = list(seen.difference(self.known))
+        folded = b" ".join(new).decode().split(" ")
         cores = [w.rstrip(MARKS) for w in folded]
         plain = {c for c in cores if c.isalpha() and "İ" not in c}  # this letter turns into a letter and a mark
         other = {w[len(c):] if c in plain else w for w, c in zip(folded, cores)}
-        ids = self._plain(list(plain)) | {None: b""}
-        rest = self._each(list(other))
-        self.known.update((n, ids[c] + rest[w[len(c):]] if c in plain else rest[w]) for n, w, c in zip(new, folded, cores))
+        ids, rest = self._plain(list(plain)), self._each(list(other))
+        self.known.update((n, (ids[c] + rest[w[len(c):]] if len(w) > len(c) else ids[c]) if c in ids else rest[w])
+                          for n, w, c in zip(new, folded, cores))
         return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
 
 
@@ -193,6 +195,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end: int, key
         cuts = sorted(set(rows.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)], 100 * parts)).head()[0]))
 
     def start():
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
         encoder = WordEncoder(definition, end)
         bounds = np.array(cuts, np.int64)
 
