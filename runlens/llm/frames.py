@@ -44,7 +44,8 @@ def annotate(df: DataFrame, inputs: list[str], start: Callable, fields: StructTy
     """
     names = df.columns
     plain = df.toDF(*[f"c{i}" for i in range(len(names))])
-    schema = StructType([*plain.schema.fields, *[StructField(f"r{i}", f.dataType) for i, f in enumerate(fields)]])
+    kept = [i for i, name in enumerate(names) if name not in fields.names]  # replaced columns need not travel back
+    schema = StructType([*[plain.schema[i] for i in kept], *[StructField(f"r{i}", f.dataType) for i, f in enumerate(fields)]])
     positions = [names.index(name) for name in inputs]
     kinds = [to_arrow_type(f.dataType) for f in fields]
     labels = schema.names
@@ -55,9 +56,8 @@ def annotate(df: DataFrame, inputs: list[str], start: Callable, fields: StructTy
             for part in blocks(batch, positions[0], block_bytes):
                 made = work(*[part.column(p).to_pylist() for p in positions])
                 arrays = [pa.array(values, kind) for values, kind in zip(made, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=labels)
+                yield pa.RecordBatch.from_arrays([*[part.column(i) for i in kept], *arrays], names=labels)
 
     out = plain.mapInArrow(run, schema)
-    new = set(fields.names)
-    return out.select(*[F.col(f"c{i}").alias(name) for i, name in enumerate(names) if name not in new],
+    return out.select(*[F.col(f"c{i}").alias(names[i]) for i in kept],
                       *[F.col(f"r{i}").alias(f.name) for i, f in enumerate(fields)])
