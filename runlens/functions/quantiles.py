@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import col
@@ -40,35 +40,25 @@ BRACKET_ACCURACY = 100_000
 
 
 def grouped_exact_quantiles(df, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                            accuracy: int = BRACKET_ACCURACY, out: str = "quantiles", counts=None):
-    """Exact linearly interpolated percentiles per group, without gathering a large group in one task.
+                            accuracy: int = BRACKET_ACCURACY, out: str = "quantiles"):
+    """Exact linearly interpolated percentiles per group, without gathering a group in one task.
 
     Returns one row per group that has non-null values: the group columns, ``n``
     and ``out`` (an array with one percentile per probability, equal to Spark's
-    ``percentile``).
-
-    Groups of at most ``accuracy`` values use Spark's ``percentile`` directly
-    (its per-group state is bounded by the group size). Larger groups take three
-    passes:
+    ``percentile``). Groups of every size take the same three passes:
 
     1. per group, the count and a mergeable sketch (``percentile_approx``) at
-       ``p - 3/accuracy`` and ``p + 3/accuracy``; the sketch's rank error is at
-       most n/accuracy, so for n > accuracy the two values bracket both ranks
-       that the interpolation at ``p`` needs;
-    2. per group and probability, the exact count of values below the bracket;
+       ``p - 3/accuracy`` and ``p + 3/accuracy``, which bracket the ranks that the
+       interpolation at ``p`` needs, or miss them by one rank in a small group;
+    2. per group and probability, the exact count of values below the bracket,
+       and the nearest value on either side of it;
     3. the values inside each bracket, counted per distinct value (so a value
        repeated by a third of all rows is one row), ranked by a running sum;
        the needed ranks are read off and interpolated.
 
     Only step 3 orders rows: at most about ``6 n / accuracy`` distinct values per
-    group and probability.
-
-    ``counts`` (the group columns and ``n``, the number of non-null values) may
-    be passed when the caller already has it; sketches are then built for the
-    large groups only.
+    group and probability. A rank outside its bracket raises an error.
     """
-    from pyspark.sql import Window
-
     keys = list(by) or ["_g"]
     probs = [float(p) for p in probs]
     k = len(probs)
@@ -77,86 +67,65 @@ def grouped_exact_quantiles(df, value: str, probs: Sequence[float], by: Sequence
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if not by:
         vals = vals.withColumn("_g", F.lit(0))
-    def sketches(rows):
-        return rows.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("_b"))
-
-    if counts is None:
-        sketch = sketches(vals)
-    else:
-        sized = counts.select(*by, "n").where(F.col("n") > 0)
-        if not by:
-            sized = sized.withColumn("_g", F.lit(0))
-        big = sized.where(F.col("n") > accuracy).select(*keys)
-        sketch = sized.where(F.col("n") <= accuracy).withColumn("_b", F.lit(None).cast("array<double>")) \
-            .unionByName(sketches(vals.join(big, keys, "left_semi") if by else
-                                  vals.join(F.broadcast(big), keys, "left_semi")))
-
-    def join_groups(rows, groups, how="inner"):
-        # Group-level tables hold one row per group; with no grouping that single
-        # row is broadcast, otherwise adaptive execution decides.
-        return rows.join(F.broadcast(groups) if not by else groups, keys, how)
-
-    small = sketch.where(F.col("n") <= accuracy).select(*keys, "n")
-    exact_small = join_groups(vals, small.select(*keys), "left_semi").groupBy(*keys).agg(
-        exact_percentiles("_v", probs).alias(out))
-    small_out = small.join(exact_small, keys, "inner")
-
-    brackets = sketch.where(F.col("n") > accuracy).select(
-        *keys, "n", F.slice("_b", 1, k).alias("_lo"), F.slice("_b", k + 1, k).alias("_hi"))
-    joined = join_groups(vals, brackets)
-    below = joined.groupBy(*keys).agg(
-        *[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_below{i}") for i in range(k)])
+    brackets = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("_b"),
+    ).select(*keys, "n", F.slice("_b", 1, k).alias("_lo"), F.slice("_b", k + 1, k).alias("_hi"))
+    # Without grouping the brackets are a single row; otherwise adaptive execution decides.
+    joined = vals.join(brackets if by else F.broadcast(brackets), keys)
+    v = F.col("_v")
+    pos = [(F.col("n") - 1) * F.lit(p) for p in probs]
+    lows, highs = ([F.col(side)[i] for i in range(k)] for side in ("_lo", "_hi"))
+    targets = joined.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        *[F.struct(F.count_if(v < lows[i]).alias("below"), F.max(F.when(v < lows[i], v)).alias("before"),
+                   F.min(F.when(v > highs[i], v)).alias("after")).alias(f"_t{i}") for i in range(k)],
+    ).select(*keys, "n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), pos[i].alias("_pos"), F.col(f"_t{i}").alias("_t"))
+        for i in range(k)])).alias("t")).select(*keys, "n", "t._i", "t._pos", "t._t.*")
     band = joined.select(*keys, "_v", F.explode(F.array_compact(F.array(*[
-        F.when((F.col("_v") >= F.col("_lo")[i]) & (F.col("_v") <= F.col("_hi")[i]), F.lit(i))
-        for i in range(k)]))).alias("_i"))
+        F.when((v >= lows[i]) & (v <= highs[i]), F.lit(i)) for i in range(k)]))).alias("_i"))
     counted = band.groupBy(*keys, "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("_last", F.sum("_c").over(running)).withColumn(
-        "_first", F.col("_last") - F.col("_c") + 1)
-    pos = [(F.col("n") - 1) * F.lit(p) for p in probs]
-    targets = below.join(brackets.select(*keys, "n"), keys, "inner").select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), pos[i].alias("_pos"),
-                 (F.floor(pos[i]) + 1 - F.col(f"_below{i}")).alias("_r_lo"),
-                 (F.ceil(pos[i]) + 1 - F.col(f"_below{i}")).alias("_r_hi")) for i in range(k)])).alias("t")
-    ).select(*keys, "t.*")
-    in_lo = (F.col("_first") <= F.col("_r_lo")) & (F.col("_r_lo") <= F.col("_last"))
-    in_hi = (F.col("_first") <= F.col("_r_hi")) & (F.col("_r_hi") <= F.col("_last"))
-    hits = ranked.join(targets, keys + ["_i"], "inner").where(in_lo | in_hi)
-    picked = hits.groupBy(*keys, "_i").agg(
-        F.max(F.when(in_lo, F.col("_v"))).alias("_vlo"), F.max(F.when(in_hi, F.col("_v"))).alias("_vhi"),
-        F.first("_pos").alias("_pos"))
+    ranked = counted.withColumn("_last", F.sum("_c").over(running))
+
+    def value_at(rank):
+        """The value at a rank counted from the start of the bracket, or next to the bracket."""
+        inside = F.max(F.when((F.col("_last") - F.col("_c") < rank) & (rank <= F.col("_last")), v))
+        return F.coalesce(inside, F.max(F.when(rank == 0, F.col("before"))),
+                          F.when(F.max(rank) == F.max("_last") + 1, F.max("after")))
+
     lower, higher = F.floor("_pos"), F.ceil("_pos")
-    interp = F.when(lower == higher, F.col("_vlo")).otherwise(
+    picked = targets.join(ranked, keys + ["_i"], "left").groupBy(*keys, "n", "_i", "_pos").agg(
+        value_at(lower + 1 - F.col("below")).alias("_vlo"), value_at(higher + 1 - F.col("below")).alias("_vhi"))
+    value_or_error = F.when(F.col("_vlo").isNull() | F.col("_vhi").isNull(), _missed()).when(
+        lower == higher, F.col("_vlo")).otherwise(
         (higher - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - lower) * F.col("_vhi"))
-    checked = F.when(F.col("_vlo").isNull() | F.col("_vhi").isNull(),
-                     F.raise_error(F.lit("quantile bracket missed its rank"))).otherwise(interp)
-    values = picked.select(*keys, F.struct("_i", checked.alias("_q")).alias("e")).groupBy(*keys).agg(
+    values = picked.select(*keys, "n", F.struct("_i", value_or_error.alias("_q")).alias("e")).groupBy(*keys, "n").agg(
         F.transform(F.array_sort(F.collect_list("e")), lambda e: e["_q"]).alias(out))
-    # A bracket that misses its rank leaves a gap, which must not shift the percentiles after it.
-    large_out = brackets.select(*keys, "n").join(values, keys, "left").withColumn(
-        out, F.when(F.size(out) == k, F.col(out)).otherwise(F.raise_error(F.lit("quantile bracket missed its rank"))))
-    result = small_out.unionByName(large_out)
-    return result.drop("_g") if not by else result
+    # A missing percentile must not shift those after it.
+    result = values.withColumn(out, F.when(F.size(out) == k, F.col(out)).otherwise(_missed()))
+    return result if by else result.drop("_g")
+
 
+def _missed() -> Column:
+    return F.raise_error(F.lit("a bracket missed its rank"))
 
-def with_quantiles(agg, df, value: str, probs: Sequence[float], by: Sequence[str] = (), out: str = "_p",
-                   count_col: str | None = None):
+
+def with_quantiles(agg, df, value: str, probs: Sequence[float], by: Sequence[str] = (), out: str = "_p"):
     """Attach exact percentiles of ``value`` per group to a per-group aggregate ``agg``.
 
     Groups without values get a null array; with no grouping, ``agg`` has one
     row and keeps it even when ``df`` is empty.
     """
-    counts = agg.select(*by, F.col(count_col).alias("n")) if count_col else None
-    q = grouped_exact_quantiles(df, value, probs, by=by, out=out, counts=counts).drop("n")
+    q = grouped_exact_quantiles(df, value, probs, by=by, out=out).drop("n")
     if by:
         return agg.join(q, list(by), "left")
     return agg.withColumn("_g", F.lit(0)).join(F.broadcast(q.withColumn("_g", F.lit(0))), "_g", "left").drop("_g")
 
 
 # Grid of sketch quantiles used to bracket arbitrary per-group ranks.
-RANK_GRID = 1000
+RANK_GRID = 10_000
 
 
 def values_at_ranks(df, value: str, targets, by: Sequence[str], accuracy: int = BRACKET_ACCURACY,
@@ -164,33 +133,24 @@ def values_at_ranks(df, value: str, targets, by: Sequence[str], accuracy: int =
     """Exact values at given 1-based ranks (ascending order) per group.
 
     ``targets`` has the group columns, ``_t`` (a target id) and ``_rank``.
-    Returns the group columns, ``_t`` and ``_value``. Groups of at most
-    ``accuracy`` values read their sorted list (bounded by ``accuracy``).
-    Larger groups bracket each rank between two points of a grid of sketch
-    quantiles (rank error at most n/accuracy), count exactly below the bracket
-    and rank the distinct values inside it: about n/grid + 4n/accuracy values
-    per target, never the whole group.
+    Returns the group columns, ``_t`` and ``_value``. Each rank is bracketed
+    between two points of a grid of sketch quantiles (rank error at most
+    n/accuracy); values below the bracket are counted exactly, and the distinct
+    values inside it are ranked: about n/grid + 4n/accuracy values per target,
+    never the whole group.
     """
-    from pyspark.sql import Window
-
     keys = list(by)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    probs = [i / grid for i in range(grid + 1)]
+    # One text literal instead of thousands of expressions.
+    probs = F.split(F.lit(" ".join(str(i / grid) for i in range(grid + 1))), " ").cast("array<double>")
     sketch = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(p) for p in probs]), accuracy).alias("_grid"))
-    small = sketch.where(F.col("_n") <= accuracy).select(*keys)
-    sorted_small = vals.join(small, keys, "left_semi").groupBy(*keys).agg(
-        F.array_sort(F.collect_list("_v")).alias("_sorted"))
-    small_out = targets.join(sorted_small, keys, "inner").select(
-        *keys, "_t", F.element_at("_sorted", F.col("_rank").cast("int")).alias("_value"))
-
+        F.percentile_approx("_v", probs, accuracy).alias("_grid"))
     margin = 2.0 / accuracy
-    large = sketch.where(F.col("_n") > accuracy)
     frac = F.col("_rank") / F.col("_n")
     lo_i = F.greatest(F.lit(0), F.floor((frac - margin) * grid)).cast("int")
     hi_i = F.least(F.lit(grid), F.ceil((frac + margin) * grid)).cast("int")
-    brackets = targets.join(large, keys, "inner").select(
+    brackets = targets.join(sketch, keys, "inner").select(
         *keys, "_t", "_rank", F.element_at("_grid", lo_i + 1).alias("_lo"),
         F.element_at("_grid", hi_i + 1).alias("_hi"))
     joined = vals.join(brackets, keys, "inner")
@@ -204,7 +164,6 @@ def values_at_ranks(df, value: str, targets, by: Sequence[str], accuracy: int =
         *keys, "_t", (F.col("_rank") - F.col("_below")).alias("_r"))
     hit = ranked.join(want, keys + ["_t"], "right").where(
         F.col("_first").isNull() | ((F.col("_first") <= F.col("_r")) & (F.col("_r") <= F.col("_last"))))
-    large_out = hit.groupBy(*keys, "_t").agg(F.max("_v").alias("_v")).select(
-        *keys, "_t", F.when(F.col("_v").isNull(), F.raise_error(F.lit("rank bracket missed its rank")))
+    return hit.groupBy(*keys, "_t").agg(F.max("_v").alias("_v")).select(
+        *keys, "_t", F.when(F.col("_v").isNull(), _missed())
         .otherwise(F.col("_v")).alias("_value"))
-    return small_out.unionByName(large_out)

@@ -58,3 +58,11 @@ def test_stage_profile_with_padding_matches_materialised_zeros(spark, accuracy):
         assert abs(got[stage]["mean"] - full.mean()) < 1e-9
         assert abs(got[stage]["median"] - np.quantile(full, 0.5)) < 1e-9
         assert abs(got[stage]["p95"] - np.quantile(full, 0.95)) < 1e-9
+
+
+def test_missed_bracket_raises_an_error(spark, monkeypatch):
+    beyond = lambda value, probs, accuracy: F.transform(probs, lambda _: F.max(value) * 0 + 1e9)
+    monkeypatch.setattr(F, "percentile_approx", beyond)
+    df = spark.createDataFrame([(float(i),) for i in range(10)], "v double")
+    with pytest.raises(Exception, match="missed its rank"):
+        grouped_exact_quantiles(df, "v", [0.1, 0.9]).collect()
