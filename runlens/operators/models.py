@@ -276,3 +276,15 @@ def score_entities(requests: DataFrame, online: DataFrame, store: ModelStore) ->
                          F.lit(None).cast("string").alias("label"), F.lit(None).cast("int").alias("feature_version"),
                          F.lit(None).cast("map<string,double>").alias("features"))
     return out
+
+
+def compare_models(online: DataFrame, store: ModelStore, old_version: int, new_version: int) -> DataFrame:
+    """Score every online entity with two stored versions and say whose label changes. Nothing is trained or written."""
+    rows = expand_features(online.where(F.from_json("payload", "map<string,string>").isNotNull()), keep=["entity_key"])
+    old = score_expanded(rows, store, old_version).select(
+        "entity_key", F.col("score").alias("old_score"), F.col("label").alias("old_label"), "features")
+    again = expand_features(old, payload="features", keep=["entity_key", "old_score", "old_label"])
+    change = F.when(F.col("old_label") == F.col("label"), "same").when(F.col("label") == "anomaly", "appeared").otherwise("cleared")
+    return score_expanded(again, store, new_version).select(
+        "entity_key", F.lit(int(old_version)).alias("old_version"), F.lit(int(new_version)).alias("new_version"), "old_score",
+        F.col("score").alias("new_score"), "old_label", F.col("label").alias("new_label"), change.alias("change"))

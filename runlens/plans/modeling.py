@@ -183,10 +183,12 @@ def train_model_version(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sta
                                       start=start, end=end, feature_version=feature_version)
 
 
-def _trained_store(spark: SparkSession, root: str) -> tuple[models.ModelStore, str]:
+def _scoring_store(spark: SparkSession, root: str, store: models.ModelStore | None) -> tuple[models.ModelStore, str]:
+    """The given store, or a new one with a first model, and a folder for the results."""
     out = new_work_dir(spark, "scoring")
-    store = models.ModelStore(f"{out}/models")
-    train_model_version(spark, root, store=store)
+    if store is None:
+        store = models.ModelStore(f"{out}/models")
+        train_model_version(spark, root, store=store)
     return store, out
 
 
@@ -196,9 +198,12 @@ def _prediction_log_copy(spark: SparkSession, root: str, out: str) -> str:
     return path
 
 
-def score_online(spark: SparkSession, root: str) -> DataFrame:
-    """Score the online store with a freshly trained current model; append to a prediction log copy."""
-    store, out = _trained_store(spark, root)
+def score_online(spark: SparkSession, root: str, store: models.ModelStore | None = None) -> DataFrame:
+    """Score the online store with the store's current model; append to a prediction log copy.
+
+    Like the other scoring jobs, it trains a model only when no store is given.
+    """
+    store, out = _scoring_store(spark, root, store)
     scored, skipped = models.score_online(read_table(spark, root, "online_features"), store)
     scored.write.mode("overwrite").parquet(f"{out}/scored")
     result = spark.read.parquet(f"{out}/scored")
@@ -210,9 +215,9 @@ def score_online(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_predictions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30,
-                         version: int | None = None) -> DataFrame:
+                         version: int | None = None, store: models.ModelStore | None = None) -> DataFrame:
     """Re-score a past window with a stored model version into a separate backfill table."""
-    store, out = _trained_store(spark, root)
+    store, out = _scoring_store(spark, root, store)
     scored = models.backfill_predictions(read_table(spark, root, "feature_rows"), store, as_of, days, version)
     scored.write.mode("overwrite").parquet(f"{out}/scored")
     result = spark.read.parquet(f"{out}/scored")
@@ -220,9 +225,9 @@ def backfill_predictions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, da
     return result
 
 
-def score_entities(spark: SparkSession, root: str) -> DataFrame:
+def score_entities(spark: SparkSession, root: str, store: models.ModelStore | None = None) -> DataFrame:
     """Answer scoring requests; ok answers are appended to a prediction log copy."""
-    store, out = _trained_store(spark, root)
+    store, out = _scoring_store(spark, root, store)
     answers = models.score_entities(read_table(spark, root, "score_requests"),
                                     read_table(spark, root, "online_features"), store)
     answers.write.mode("overwrite").parquet(f"{out}/answers")

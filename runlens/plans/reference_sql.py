@@ -815,6 +815,76 @@ def _category_sql(text: str) -> str:
     return f"CASE {' '.join(arms)} ELSE '{UNKNOWN_CATEGORY}' END"
 
 
+def _greatest(table: str, *order: str) -> str:
+    """Per id, the row that is greatest in the given columns, nulls lowest."""
+    ranks = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {ranks}) = 1)"
+
+
+STAGE_DURATION_TREND = f"""
+WITH jobs AS (SELECT * REPLACE (CASE WHEN NOT isnan(duration) THEN duration END AS duration) FROM ci_job_records), b AS (
+  SELECT project_id, duration, CAST(date_trunc('week', {UTC_DAY.format(c='created_at')}) AS DATE) AS week,
+    CASE WHEN lower(stage) LIKE '%build%' OR lower(stage) LIKE '%pre%' THEN 'build' WHEN lower(stage) LIKE '%test%' THEN 'test'
+         WHEN lower(stage) LIKE '%deploy%' OR lower(stage) LIKE '%release%' THEN 'deploy' END AS bucket
+  FROM {_greatest("jobs", "fetched_at", "duration", "stage", "created_at", "project_id")} WHERE duration IS NOT NULL
+), w AS (
+  SELECT project_id, bucket, week, count(*) AS jobs, quantile_cont(duration, 0.5) AS p50, quantile_cont(duration, 0.95) AS p95
+  FROM b WHERE bucket IS NOT NULL GROUP BY ALL
+)
+SELECT w.*, w.p50 - o.p50 AS p50_change, w.p95 - o.p95 AS p95_change
+FROM w LEFT JOIN w o ON o.project_id = w.project_id AND o.bucket = w.bucket AND o.week + 7 = w.week
+"""
+
+RETRY_EFFECTIVENESS = f"""
+WITH last AS (SELECT * FROM ci_job_attempts QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY attempt DESC) = 1)
+SELECT name AS job_name, count(*) AS retried_jobs, count(*) FILTER (WHERE last.status = 'success') AS recovered_jobs,
+       count(*) FILTER (WHERE last.status = 'success') / count(*) AS recovered_share
+FROM last JOIN {_greatest("ci_job_records", "fetched_at", "name")} j ON j.id = last.job_id
+WHERE attempt > 1 AND name IS NOT NULL GROUP BY name
+"""
+
+RUNNER_FAILURE_RATES = f"""
+WITH j AS (
+  SELECT runner.id AS runner_id, status, {_category_sql("lower(failure_reason)")} AS category
+  FROM {_greatest("ci_job_records", "fetched_at", "runner.id", "status", "failure_reason")} WHERE runner.id IS NOT NULL
+), top AS (
+  SELECT runner_id, category, count(*) AS n FROM j WHERE status = 'failed' AND category <> 'unknown' GROUP BY runner_id, category
+  QUALIFY row_number() OVER (PARTITION BY runner_id ORDER BY n DESC, category) = 1
+), names AS (SELECT runner.id AS runner_id, max(runner.description) AS description FROM ci_job_records GROUP BY ALL)
+SELECT runner_id, any_value(description) AS description, count(*) AS jobs,
+       count(*) FILTER (WHERE status IN ('success', 'failed')) AS builds, count(*) FILTER (WHERE status = 'failed') AS fails,
+       coalesce(count(*) FILTER (WHERE status = 'failed') / nullif(count(*) FILTER (WHERE status IN ('success', 'failed')), 0), 0)
+         AS fail_share,
+       any_value(top.category) AS top_category, coalesce(any_value(n), 0) AS top_category_fails
+FROM j LEFT JOIN top USING (runner_id) LEFT JOIN names USING (runner_id) GROUP BY runner_id
+"""
+
+FAILURE_SIGNATURES = f"""
+SELECT project_id, trim(regexp_replace(regexp_replace(lower(failure_reason), '[0-9]+', '#', 'g'), '[ \\t\\n\\r]+', ' ', 'g'), ' ')
+         AS signature,
+       count(*) AS jobs, count(DISTINCT failure_reason) AS texts, count(DISTINCT name) AS job_names,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM {_greatest("ci_job_records", "fetched_at", "status", "failure_reason", "name", "created_at", "project_id")}
+WHERE status = 'failed' AND failure_reason IS NOT NULL GROUP BY ALL
+"""
+
+BRANCH_OUTAGES = f"""
+WITH r AS (
+  SELECT r.* FROM {_greatest("ci_runs", "fetched_at", "status", "created_at", "project_id", "ref")} r
+  JOIN ci_projects p ON p.project_id = r.project_id AND p.default_branch = r.ref WHERE status IN ('success', 'failed')
+), s AS (
+  SELECT *, lag(status) OVER w AS before,
+    first_value(CASE WHEN status = 'success' THEN struct_pack(id, created_at) END IGNORE NULLS) OVER (
+      PARTITION BY project_id ORDER BY created_at, id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS fixed
+  FROM r WINDOW w AS (PARTITION BY project_id ORDER BY created_at, id)
+)
+SELECT project_id, arg_min(id, (created_at, id)) AS first_run_id, min(created_at) AS started_at, count(*) AS failed_runs,
+       fixed.id AS fixed_run_id, fixed.created_at AS recovered_at,
+       CAST(floor((epoch_us(fixed.created_at) - epoch_us(min(created_at))) / 1000000) AS BIGINT) AS down_seconds
+FROM s WHERE status = 'failed' GROUP BY project_id, fixed
+"""
+
+
 def _remedies_sql() -> str:
     from runlens.functions.text import ERROR_REMEDIES
     rows = ", ".join("('{}', [{}])".format(k, ", ".join("'" + t.replace("'", "''") + "'" for t in v))
@@ -907,6 +977,11 @@ REFERENCE_SQL = {
     "log_snippets": LOG_SNIPPETS,
     "job_error_report": JOB_ERROR_REPORT,
     "error_remedies": ERROR_REMEDIES,
+    "stage_duration_trend": STAGE_DURATION_TREND,
+    "retry_effectiveness": RETRY_EFFECTIVENESS,
+    "runner_failure_rates": RUNNER_FAILURE_RATES,
+    "failure_signatures": FAILURE_SIGNATURES,
+    "branch_outages": BRANCH_OUTAGES,
 }
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators import daily, errors, records, runs, stats
+from runlens.operators import daily, errors, records, runs, stats, trends
 from runlens.session import materialize
 from runlens.sources.tables import read_table
 
@@ -194,3 +194,29 @@ def failed_jobs(spark: SparkSession, root: str, project_id: int | None = None, s
 
 def daily_error_categories(spark: SparkSession, root: str) -> DataFrame:
     return errors.daily_error_categories(_jobs(spark, root))
+
+
+# Trends --------------------------------------------------------------------------
+
+def stage_duration_trend(spark: SparkSession, root: str) -> DataFrame:
+    return trends.stage_duration_trend(_jobs(spark, root))
+
+
+def retry_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    return trends.retry_effectiveness(read_table(spark, root, "ci_job_attempts"), _jobs(spark, root))
+
+
+def runner_failure_rates(spark: SparkSession, root: str) -> DataFrame:
+    return trends.runner_failure_rates(_jobs(spark, root))
+
+
+def failure_signatures(spark: SparkSession, root: str) -> DataFrame:
+    return trends.failure_signatures(_jobs(spark, root))
+
+
+def branch_outages(spark: SparkSession, root: str) -> DataFrame:
+    return trends.branch_outages(_runs(spark, root), read_table(spark, root, "ci_projects"))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    return trends.feature_drift(*(read_table(spark, root, t) for t in ("feature_rows", "online_features", "model_versions")))

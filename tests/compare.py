@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["ci_projects", "ci_runs", "ci_job_records", "ci_job_logs", "ingest_marks", "daily_job_stats",
-          "feature_rows", "online_features", "model_versions", "prediction_log", "score_requests"]
+          "feature_rows", "online_features", "model_versions", "prediction_log", "score_requests", "ci_job_attempts"]
 
 
 def duckdb_rows(root: str, sql: str) -> pd.DataFrame:

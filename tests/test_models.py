@@ -91,6 +91,44 @@ def test_train_register_and_score(spark, root):
     assert first == len(rows) and again == 0
 
 
+def test_stored_models_score_and_compare_without_training(spark):
+    root = data_root("sf0.001")
+    store = models.ModelStore(new_work_dir(spark, "test_versions"))
+    old, new = (modeling.train_model_version(spark, root, as_of=day, store=store).first()["model_version"]
+                for day in ("2024-07-01", "2024-09-01"))
+    assert new == old + 1
+    registry = spark.read.parquet(store.registry).orderBy("model_version").collect()
+    online = read_table(spark, root, "online_features")
+    rows = {r["entity_key"]: r for r in models.compare_models(online, store, old, new).collect()}
+    back = {r["entity_key"]: r for r in models.compare_models(online, store, new, old).collect()}
+    turned = {"same": "same", "appeared": "cleared", "cleared": "appeared"}
+    assert rows and all(back[k]["change"] == turned[r["change"]] and back[k]["new_score"] == r["old_score"] for k, r in rows.items())
+    scored = modeling.score_online(spark, root, store=store).collect()
+    assert {r["run_id"]: (r["model_version"], r["score"]) for r in scored} == {k: (new, r["new_score"]) for k, r in rows.items()}
+    past = modeling.backfill_predictions(spark, root, days=365, version=old, store=store)
+    assert past.count() > 0 and past.where(F.col("model_version") != old).count() == 0
+    assert spark.read.parquet(store.registry).orderBy("model_version").collect() == registry
+    with pytest.raises(KeyError):
+        models.compare_models(online, store, old, new + 1)
+
+
+def test_feature_drift_compares_means_with_the_training_rows(spark):
+    from runlens.operators.trends import feature_drift
+
+    # Feature rows and a registry made up for this test.
+    day = "timestamp'2024-01-02 00:00:00'"
+    past = spark.sql(f"""select 'a' entity_key, 1 feature_version, payload, {day} event_time
+                         from values ('{{"dur_total": 1}}'), ('{{"dur_total": 3}}'), ('[]') t(payload)""")
+    online = spark.sql("""select 'a' entity_key, 1 feature_version, '{"dur_total": 5, "fail_rate": "2"}' payload""")
+    registry = spark.sql("""select 7 model_version, true is_current, date'2024-01-01' training_window_start,
+                            date'2024-01-02' training_window_end""")
+    rows = {r["feature"]: r for r in feature_drift(past, online, registry).collect()}
+    total = rows["dur_total"]
+    assert len(rows) == 6 and (total["model_version"], total["train_rows"], total["online_rows"]) == (7, 3, 1)
+    assert total["shift"] == pytest.approx((5 - 4 / 3) / (14 / 9) ** 0.5) and rows["fail_rate"]["shift"] == 0
+    assert feature_drift(past, online, registry.where("false")).count() == 0
+
+
 def test_incremental_refresh_rerun_changes_nothing(spark):
     root = data_root("sf0.001")
     out = new_work_dir(spark, "test_refresh")

@@ -66,6 +66,11 @@ JOBS = {
     "log_snippets": report.log_snippets,
     "job_error_report": report.job_error_report,
     "error_remedies": report.error_remedies,
+    "stage_duration_trend": report.stage_duration_trend,
+    "retry_effectiveness": report.retry_effectiveness,
+    "runner_failure_rates": report.runner_failure_rates,
+    "failure_signatures": report.failure_signatures,
+    "branch_outages": report.branch_outages,
 }
 
 
