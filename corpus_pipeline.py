@@ -33,9 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Of rows repeated in id and text, one stays. Rows without an id all stay.
     """
-    grouped = materialize(group_near_duplicates(docs), "groups")
-    extra = grouped.where("not kept").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    # An id may stand on different texts, so a row goes by its id and text.
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    found = group_near_duplicates(docs.select(key.alias("key"), "text"), "key").select("doc_id.*", F.col("component_id.doc_id").alias("lowest"))
+    grouped = materialize(found.select("doc_id", "text_hash", F.expr("doc_id <=> lowest").alias("kept")), "groups")
+    extra = grouped.where("not kept").select(F.col("doc_id").alias("extra_id"), "text_hash").distinct()
+    kept = docs.join(extra, (docs["doc_id"] == extra["extra_id"]) & (F.xxhash64(docs["text"]) == extra["text_hash"]), "left_anti")
     repeated = grouped.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept

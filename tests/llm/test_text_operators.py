@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from runlens.llm.bpe import SPLIT, TextEncoder, Vocabulary, decode_ids, encode_texts
 from runlens.llm.contamination import find_passages, passage_share
 from runlens.llm.licenses import find_notices
@@ -115,6 +116,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept for r in found if r.doc_id is None or root[r.doc_id] == r.doc_id)
 
 
+def test_repeated_id_loses_only_its_copies(spark):
+    first, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(1, first), (5, first), (5, other), (5, other), (6, other), (7, None), (None, first)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (5, other), (7, None), (None, first)], key=str)
+
+
 def test_ledger_scans_each_content_once(spark, tmp_path):
     text = "é password = 'hunter22' AKIA" + "A1" * 8
     rows = spark.createDataFrame([(1, text), (2, text), (2, text), (3, None), (None, "token: abcdef")], "doc_id int, text string")
