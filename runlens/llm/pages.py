@@ -19,7 +19,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from runlens.llm.frames import annotate
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>?""", re.S)
+# A quote opens a value only after the = of an attribute; elsewhere it is part of a name or value.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)
+    (?P<attributes>(?:\s++|/(?!>)|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)?+)?+)*+)/?(?:>|\Z)""", re.S | re.X)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 HIDDEN = ("script", "style", "head", "noscript", "template", "svg", "iframe", "title", "textarea", "select", "object", "audio", "video", "canvas")
@@ -64,10 +66,10 @@ def leaf_blocks(html: str) -> list[Block]:
         if m is None:
             break
         at = m.end()
-        name = (m[2] or m[5] or "").lower()
+        name = (m["name"] or "").lower()
         if not name:
             continue
-        ending = bool(m[1] or m[4])
+        ending = bool(m["end"])
         if name in HIDDEN and not ending:
             end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             if end:
@@ -88,7 +90,7 @@ def leaf_blocks(html: str) -> list[Block]:
             while stack and stack[-1][0] in CLOSES_ITSELF.get(name, ("p",)):
                 stack.pop()
             if name not in VOID:
-                words = {w for found in NAMES.findall(m[3] or m[6] or "") for w in re.findall("[a-z]+", "".join(found).lower())}
+                words = {w for found in NAMES.findall(m["attributes"]) for w in re.findall("[a-z]+", "".join(found).lower())}
                 own = (f"in:{name}", *sorted(f"named:{w}" for w in words))
                 stack.append((name, tuple(dict.fromkeys((*(stack[-1][1] if stack else ()), *own)))))
     close()

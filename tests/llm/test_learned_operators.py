@@ -1,6 +1,7 @@
 """Classifiers and the vector index. All texts, labels and vectors here are made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from runlens.llm.neighbours import nearest
@@ -40,6 +41,20 @@ def test_page_text_on_unseen_pages(spark):
     assert [(r.text, r.n_chars) for r in rows] == [("A & B One two. Three", 20), ("", 0), ("", 0)]
 
 
+def _page_text(html):
+    return " ".join(b.text for b in leaf_blocks(html))
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<a title='Don't miss'>Read</a> it's here<p>More", "Read it's here More"),
+    ("<p 5\" wide>One \"two\"<p>Three", "One \"two\" Three"),
+    ("<p title = 'a > b' id=x'>One<p title=\"it's\">Two", "One Two"),
+    ("<p title=\"open>One<p>Two", "One Two"),
+])
+def test_quotes_open_values_only(html, text):
+    assert _page_text(html) == text
+
+
 def test_neighbours_recall_and_odd_rows(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).round(3)
