@@ -9,6 +9,8 @@ Viterbi algorithm.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 from math import exp, log
@@ -21,10 +23,17 @@ from runlens.llm.frames import annotate
 
 # A quote opens a value only after the = of an attribute; elsewhere it is part of a name or value.
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)
-    (?P<attributes>(?:\s++|/(?!>)|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)?+)?+)*+)/?(?:>|\Z)""", re.S | re.X)
+    (?P<attributes>(?:\s++|/(?!>)|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)?+)?+)*+)(?P<empty>/?)(?:>|\Z)""", re.S | re.X)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 HIDDEN = ("script", "style", "head", "noscript", "template", "svg", "iframe", "title", "textarea", "select", "object", "audio", "video", "canvas")
+# Hidden elements that end with their parent when they have no end tag; the others then hide the rest of the page.
+END_WITH_PARENT = frozenset("svg select audio video canvas".split())
+LITERAL = frozenset("script style noscript iframe title textarea".split())  # tags inside are text
+# An svg without an end tag also ends before these, unless they stand in a part of it that holds HTML.
+NOT_IN_SVG = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre "
+                       "ruby s small span strong strike sub sup table tt u ul var".split())
+HTML_IN_SVG = frozenset("foreignobject desc title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -40,6 +49,44 @@ class Block:
     linked: int  # characters inside links
 
 
+def _end_of_hidden(html: str, at: int, name: str, parent: str, around: Collection[str]) -> int:
+    """Where the text goes on after the start tag of ``name``, which ends at ``at``. ``around``: the open elements, ``parent`` the nearest block."""
+    if name not in END_WITH_PARENT:
+        end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+        return end.end() if end else at if name == "head" else len(html)  # an unclosed head would hide the page
+    inner: list[str] = []
+    while m := TAG.search(html, at):
+        at, tag = m.end(), (m["name"] or "").lower()
+        drawing = name == "svg" and HTML_IN_SVG.isdisjoint(inner)
+        if not tag:
+            continue
+        if m["end"]:
+            if tag in inner:
+                while inner.pop() != tag:
+                    pass
+            elif tag == name:
+                return at
+            elif tag in around:
+                return m.start()
+        elif drawing:
+            if tag in NOT_IN_SVG:
+                return m.start()
+            if not m["empty"]:
+                inner.append(tag)
+        elif tag in LITERAL:
+            at = _end_of_hidden(html, at, tag, parent, around)
+        else:
+            if tag not in INLINE and tag not in HIDDEN:
+                closed = CLOSES_ITSELF.get(tag, ("p",))
+                while inner and inner[-1] in closed:
+                    inner.pop()
+                if not inner and parent in closed:
+                    return m.start()
+            if tag not in VOID and not (tag == "svg" and m["empty"]):
+                inner.append(tag)
+    return len(html)
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """Blocks with text in page order: references decoded, white space turned into single spaces."""
     blocks: list[Block] = []
@@ -47,6 +94,7 @@ def leaf_blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = at = 0
     link = False
+    inline: Counter[str] = Counter()  # open elements that are not on the stack
 
     def close() -> None:
         nonlocal linked
@@ -71,15 +119,13 @@ def leaf_blocks(html: str) -> list[Block]:
             continue
         ending = bool(m["end"])
         if name in HIDDEN and not ending:
-            end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
-            if end:
-                at = end.end()
-            elif name != "head":  # an unclosed head would hide the page
-                at = len(html)
+            if not (name == "svg" and m["empty"]):
+                at = _end_of_hidden(html, at, name, stack[-1][0] if stack else "", {*(tag for tag, _ in stack), *(+inline)})
         elif name == "br":
             parts.append("\n")
         elif name in INLINE:
             link = not ending if name == "a" else link
+            inline[name] = max(0, inline[name] + (-1 if ending else 1))
         elif ending:
             close()
             if any(tag == name for tag, _ in stack):

@@ -55,6 +55,23 @@ def test_quotes_open_values_only(html, text):
     assert _page_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p>A</p><svg class='icon'/><p>B</p>", "A B"),
+    ("<p>A</p><svg class='icon'/><p>B</p><svg><title>no</title><path/></svg>C", "A B C"),
+    ("<p>A</p><svg class='icon'><path><p>B</p>", "A B"),
+    ("<div>A<svg><text>no</div>B<svg></svg>", "A B"),
+    ("<p>A <svg><svg></svg><text>no</text></svg>B", "A B"),
+    ("<div>A<video src=x>no</div><p>B</p><video>no</video>", "A B"),
+    ("<div><span>A<audio><span>no</span>no</span> B</div>", "A B"),
+    ("<p>A<canvas>no<p>B", "A B"),
+    ("<div>A<canvas><script>'</div>'</script><p>no</p></canvas>B</div>", "AB"),
+    ("<div>A<select><option>no<option>no</div>B", "A B"),
+    ("<div>A<script src=x />no</div>no", "A"),
+])
+def test_hidden_elements_end(html, text):
+    assert _page_text(html) == text
+
+
 def test_neighbours_recall_and_odd_rows(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).round(3)
