@@ -74,19 +74,17 @@ class NoticeSearch:
             notice, size = self.notices[n], len(self.notices[n].phrase)
             exact = {s for s in places if s > 0 and text.startswith(f" {notice.phrase} ", s - 1)}
             found += [(s, s + size, n, 0) for s in exact]
-            windows: list[list[int]] = []
-            for s in sorted(places - exact):
-                low, high = max(0, s - notice.edits - 1), s + size + notice.edits + 1
-                if windows and low <= windows[-1][1]:
-                    windows[-1][1] = high
-                else:
-                    windows.append([low, high])
-            for low, high in windows:
-                for m in self.patterns[n].finditer(text, low, high):
-                    words = m[0].split()
-                    near = any(a in exact for a in range(m.start() - size, m.end()))
-                    if not near and all(w in words for w in notice.exact):
-                        found.append((m.start(), m.end(), n, sum(m.fuzzy_counts)))
+            # Each start has a window of its own, as a search finds only the best match of its window.
+            close = set()
+            for s in places - exact:
+                if m := self.patterns[n].search(text, max(0, s - notice.edits - 1), s + size + notice.edits + 1):
+                    if set(notice.exact) <= set(m[0].split()):
+                        close.add((sum(m.fuzzy_counts), m.start(), m.end()))
+            taken = {s: s + size for s in exact}
+            for edits, start, end in sorted(close):  # of matches that overlap, the one with the fewest edits
+                if all(taken.get(a, 0) <= start for a in range(start - size - notice.edits, end)):
+                    taken[start] = end
+                    found.append((start, end, n, edits))
         found.sort()
         out, at, word = [], 0, -1
         for start, end, n, edits in found:

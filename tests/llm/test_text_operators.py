@@ -12,10 +12,11 @@ from tokenizers import Tokenizer
 from corpus_pipeline import drop_near_duplicates
 from runlens.llm.bpe import SPLIT, TextEncoder, Vocabulary, decode_ids, encode_texts
 from runlens.llm.contamination import find_passages, passage_share
-from runlens.llm.licenses import find_notices
+from runlens.llm.licenses import NoticeSearch, find_notices
 from runlens.llm.near_duplicates import group_near_duplicates
 from runlens.llm.secrets import find_secrets, redact, scan_history
 from runlens.llm.token_files import WordEncoder, compress, expand
+from runlens.llm.words import fold
 
 ODD = [None, "", " ", "\x1c a\x85b", "It's  NOT\n\nit'S ½² 漢字 İ, ", "word " * 3000, "word " * 3000]
 ALPHABET = "ab'stremvlSdé  \n\t\r\x1c\x85​　.,!?12½²漢🙂́İ"
@@ -77,6 +78,15 @@ def test_notices_exact_and_misspelt(spark):
     assert found[1].n_words == 0 and found[1].notices == []
 
 
+@pytest.mark.parametrize("text, places", [
+    ("Apachee Licence Version 2 or Apache License Version 3", [(0, 2)]),
+    ("Apachee Licence Version 2 or Apache Licence Version 2, Apache License Version 2", [(0, 2), (5, 1), (9, 0)]),
+    ("Apache License Version 3 Apachee Licence Version 2", [(4, 2)]),
+])
+def test_misspelt_notices_side_by_side(text, places):
+    assert [(word, edits) for _, _, word, _, edits in NoticeSearch().find(fold(text)[1])] == places
+
+
 @pytest.mark.parametrize("limit", [1 << 20, 10])  # one pass, and one for each item
 def test_passages_mapped_to_text(spark, docs, limit):
     items = spark.createDataFrame([(1, "One two, THREE"), (2, None), (3, " ".join(f"w{i}" for i in range(20)))], "item_id int, text string")
