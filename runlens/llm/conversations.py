@@ -13,11 +13,13 @@ Texts never meet in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from runlens.session import materialize
 
@@ -31,7 +33,6 @@ NEXT = {OPEN: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER}
 NAMES = {USER: "user", ASSISTANT: "assistant"}
 # What it takes to end a conversation properly: inserted messages and their cost.
 CLOSING = {OPEN: (0, ""), SYSTEM: (2 * INSERT, "II"), USER: (INSERT, "I"), ASSISTANT: (0, "")}
-BOUND_ROWS = 8
 
 
 def _steps(row: str, state: int) -> Iterator[tuple[str, int, int, int]]:
@@ -45,21 +46,22 @@ def _steps(row: str, state: int) -> Iterator[tuple[str, int, int, int]]:
         yield "R", REROLE + extra, 1, NEXT[state]
 
 
-def suffix_bounds(rows: list[str]) -> list[int]:
-    """At least this much must be paid for the rows from each place on.
+def suffix_bounds(rows: list[str], ends: dict[int, tuple[int, str]]) -> list[dict[int, float]]:
+    """For each place and state, at least this much must be paid for the rows from there on.
 
-    Runs of eight rows are taken on their own, as if each could begin in whatever state suits it best.
+    Only costs are looked at, not letters, which makes the bounds tight and cheap: a
+    looser bound lets the search of a few hundred damaged rows grow without end.
     """
-    bounds = [0] * (len(rows) + 1)
-    for end in range(len(rows), 0, -BOUND_ROWS):
-        ahead = dict.fromkeys(NEXT, bounds[end])
-        for i in range(end - 1, max(end - BOUND_ROWS, 0) - 1, -1):
-            direct = {q: min(c + ahead[to] for _, c, used, to in _steps(rows[i], q) if used) for q in NEXT}
-            # One or two insertions reach every state that insertions can reach.
-            once = {q: min(direct[q], INSERT + direct[NEXT[q]]) for q in NEXT}
-            ahead = {q: min(direct[q], INSERT + once[NEXT[q]]) for q in NEXT}
-            bounds[i] = min(ahead.values())
-    return bounds
+    bounds: list[dict[int, float]] = []
+    for i in range(len(rows), -1, -1):
+        if i == len(rows):
+            direct = {q: ends[q][0] if q in ends else float("inf") for q in NEXT}
+        else:
+            direct = {q: min(c + bounds[-1][to] for _, c, used, to in _steps(rows[i], q) if used) for q in NEXT}
+        # One or two insertions reach every state that insertions can reach.
+        once = {q: min(direct[q], INSERT + direct[NEXT[q]]) for q in NEXT}
+        bounds.append({q: min(direct[q], INSERT + once[NEXT[q]]) for q in NEXT})
+    return bounds[::-1]
 
 
 def cheapest_edits(rows: list[str], start: int = OPEN, ends: dict[int, tuple[int, str]] | None = None) -> tuple[int, str] | None:
@@ -69,27 +71,24 @@ def cheapest_edits(rows: list[str], start: int = OPEN, ends: dict[int, tuple[int
     default the conversation is closed properly. None if no edits lead there.
     """
     ends = CLOSING if ends is None else ends
-    bounds = suffix_bounds(rows)
+    bounds = suffix_bounds(rows, ends)
     best: tuple[int, str] | None = None
     reached: dict[tuple[int, int], tuple[int, str]] = {(0, start): (0, "")}  # the best way to each row and state so far
     stack = [(0, "", 0, start)]
     while stack:
         cost, audit, i, state = stack.pop()
-        if reached[i, state] < (cost, audit):
-            continue
-        if best and (cost + bounds[i], audit) > (best[0], best[1][:len(audit)]):
-            continue
-        if i == len(rows):
-            if state in ends:
-                found = (cost + ends[state][0], audit + ends[state][1])
-                best = min(best or found, found)
+        least = cost + bounds[i][state]
+        if least == float("inf") or reached[i, state] < (cost, audit) or best and (least, audit) > (best[0], best[1][:len(audit)]):
             continue
+        if i == len(rows) and state in ends:
+            found = (cost + ends[state][0], audit + ends[state][1])
+            best = min(best or found, found)
         branches = []
-        for letter, price, used, to in _steps(rows[i], state):
+        for letter, price, used, to in _steps(rows[i], state) if i < len(rows) else [("I", INSERT, 0, NEXT[state])]:
             way, node = (cost + price, audit + letter), (i + used, to)
             if node not in reached or way < reached[node]:
                 reached[node] = way
-                branches.append((way[0] + bounds[node[0]], way[1], way[0], *node))
+                branches.append((way[0] + bounds[node[0]][to], way[1], way[0], *node))
         stack += [(c, a, at, to) for _, a, c, at, to in sorted(branches, reverse=True)]  # the most promising on top
     return best
 
@@ -111,107 +110,137 @@ def apply_edits(rows: list[str], start: int, audit: str) -> list[tuple[list[str]
     return [*out, (before, False, None)]
 
 
-def _map(df: DataFrame, work, schema: str) -> DataFrame:
-    """One or more rows (dicts) for each row, a hundred rows at a time."""
-    names = [part.split()[0] for part in schema.split(", ")]
+def _map(df: DataFrame, work: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """The rows that ``work`` makes of each row, a hundred rows at a time."""
+    target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 made = [out for row in batch.slice(at, 100).to_pylist() for out in work(row)]
-                if made:
-                    yield pa.RecordBatch.from_pydict({n: [m[n] for m in made] for n in names}, schema=target)
-
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
+                yield pa.RecordBatch.from_pylist(made, schema=target)
 
-    target = to_arrow_schema(_parse_datatype_string(schema))
     return df.mapInArrow(run, schema)
 
 
+def _split(codes: str) -> list[str]:
+    return [codes[i:i + 2] for i in range(0, len(codes), 2)]
+
+
 def _search_block(row: dict) -> Iterator[dict]:
-    """All results that a block may contribute, one row for each state to begin and end in; a whole conversation has one."""
-    codes = row["codes"]
-    rows = [codes[i:i + 2] for i in range(0, len(codes), 2)]
-    base = {k: row[k] for k in ("conv", "block", "codes", "first_place")}
-    if row["whole"]:
+    """The best edits of a whole conversation, or of a part for each pair of states it may begin and end in."""
+    rows = _split(row["codes"])
+    if row["parts"] == 1:
         cost, audit = cheapest_edits(rows)
-        yield base | {"start": OPEN, "end": OPEN, "cost": cost, "audit": audit, "place_in_order": 0}
+        yield {"first_place": row["first_place"], "start": OPEN, "end": OPEN, "cost": cost, "audit": audit, "preference": 0}
         return
     for start in NEXT:
         found = [(audit, cost, end) for end in NEXT for cost, audit in [cheapest_edits(rows, start, {end: (0, "")}) or (0, None)] if audit is not None]
-        for order, (audit, cost, end) in enumerate(sorted(found)):
-            yield base | {"start": start, "end": end, "cost": cost, "audit": audit, "place_in_order": order}
+        for preference, (audit, cost, end) in enumerate(sorted(found)):
+            yield {"first_place": row["first_place"], "start": start, "end": end, "cost": cost, "audit": audit, "preference": preference}
 
 
 def _choose(row: dict) -> Iterator[dict]:
-    """The results of a long conversation's blocks that fit together at the least cost, the alphabetically first if several do."""
-    blocks: dict[int, list[dict]] = {}
+    """Of a long conversation's parts, the edits that fit together at the least cost, the alphabetically first if several do."""
+    parts: dict[int, list[dict]] = {}
     for option in row["options"]:
-        blocks.setdefault(option["block"], []).append(option)
-    order = sorted(blocks)
-    ahead = {len(order): {state: cost for state, (cost, _) in CLOSING.items()}}
+        parts.setdefault(option["first_place"], []).append(option)
+    order = sorted(parts)
+    ahead: list[dict[int, float]] = [{} for _ in order] + [{state: cost for state, (cost, _) in CLOSING.items()}]
+    total = lambda k, o: o["cost"] + ahead[k + 1].get(o["end"], float("inf"))
     for k in range(len(order) - 1, -1, -1):
-        ahead[k] = {}
-        for o in blocks[order[k]]:
-            cost = o["cost"] + ahead[k + 1].get(o["end"], float("inf"))
-            ahead[k][o["start"]] = min(cost, ahead[k].get(o["start"], float("inf")))
+        for o in parts[order[k]]:
+            ahead[k][o["start"]] = min(total(k, o), ahead[k].get(o["start"], float("inf")))
     state = OPEN
-    for k, block in enumerate(order):
-        fits = [o for o in blocks[block] if o["start"] == state and o["cost"] + ahead[k + 1].get(o["end"], float("inf")) == ahead[k][state]]
-        best = min(fits, key=lambda o: o["place_in_order"])
-        yield {"conv": row["conv"], "block": block, "start": state, "end": best["end"], "last": k == len(order) - 1}
+    for k, place in enumerate(order):
+        best = min((o for o in parts[place] if o["start"] == state and total(k, o) == ahead[k][state]), key=lambda o: o["preference"])
         state = best["end"]
+        cost, letters = CLOSING[state] if k == len(order) - 1 else (0, "")
+        yield {"first_place": place, "start": best["start"], "end": state, "closing_cost": cost, "closing": letters}
 
 
 def _spell_out(row: dict) -> Iterator[dict]:
-    rows = [row["codes"][i:i + 2] for i in range(0, len(row["codes"]), 2)]
-    edits = apply_edits(rows, row["start"], row["audit"])
+    """What happens at the place of each message."""
+    edits = apply_edits(_split(row["codes"]), row["start"], row["audit"])
     for i, (before, stays, role) in enumerate(edits[:-1]):
-        yield {"place": row["first_place"] + i, "before": before, "stays": stays, "new_role": role,
-               "after": edits[-1][0] if i == len(rows) - 1 else []}
+        yield {"at": row["first_place"] + i, "before": before, "stays": stays, "new_role": role,
+               "after": edits[-1][0] if i == len(edits) - 2 else []}
 
 
 def _initial(role: Column) -> Column:
     return F.when(role.substr(1, 1).isin("s", "u", "a"), role.substr(1, 1)).otherwise("?")
 
 
-def repair_conversations(messages: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role",
-                         text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Find faults and the cheapest repair of every conversation; return a report and the repaired messages.
-
-    The report has for each conversation ``gaps`` (turn numbers missing between
-    the first and last), ``blank``, ``duplicate`` and ``truncated`` (messages by
-    their first fault: nothing but white space, said before by the same role, no
-    final ``.!?``), ``illegal`` (neighbours whose roles may not follow each
-    other), ``cost`` and ``audit`` (one letter an edit). The messages have
-    ``place``, which sorts them, and keep their text; inserted ones are empty.
-
-    Messages are read by turn, null turns first; those of one turn go by role and
-    a hash of the text. A null role or text counts as one space, null keys form a
-    conversation of their own, and repeated rows are duplicates. Other columns are
-    ignored. An empty table gives two empty results.
+def repair_conversations(messages: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
+                         block_bits: int = BLOCK_BITS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Find the faults and the cheapest repair of every conversation; return a report, the edits and the repaired messages.
+
+    The report has one row for each ``conv``: ``gaps`` (turn numbers missing
+    between the first and last), ``blank``, ``duplicate`` and ``truncated``
+    (messages by their first fault: nothing but white space, said before by the
+    same role, no final ``.!?``), ``illegal`` (neighbours whose roles may not
+    follow each other) and ``cost``. The edits (``conv``, ``place``, ``audit``)
+    have one letter for each Keep, Rerole, Delete and Insert; those of a long
+    conversation stand in several rows, to be read by ``place``. The messages
+    (``conv``, ``place``, ``step``, ``role``, ``text``) are read by ``place`` and
+    ``step``; inserted ones are empty.
+
+    Messages go by turn, null turns first; those of one turn by role and text. A
+    null role or text counts as one space, null keys form a conversation of their
+    own, and repeated rows are duplicates. Other columns are ignored. An empty
+    table gives empty results. Long conversations are cut into blocks of
+    2 to the power of ``block_bits`` rows.
     """
     space = lambda c: F.coalesce(F.col(c), F.lit(" "))
     rows = messages.select(F.col(key).alias("conv"), F.col(turn).alias("turn"), space(role).alias("role"), space(text).alias("text"))
-    rows = rows.withColumn("said", F.xxhash64("role", "text"))
     # The written copy fixes the places: a repeated sort could deal rows to other tasks.
-    placed = materialize(rows.orderBy("conv", F.asc_nulls_first("turn"), "role", "said").withColumn("place", F.monotonically_increasing_id()), "messages")
+    placed = materialize(rows.orderBy(F.asc_nulls_first("conv"), F.asc_nulls_first("turn"), "role", "text")
+                         .withColumn("place", F.monotonically_increasing_id()), "messages")
     last = F.regexp_extract("text", r"([^\x20\x09-\x0D])[\x20\x09-\x0D]*\z", 1)
-    narrow = placed.select("conv", "turn", "place", "said", _initial(F.col("role")).alias("initial"), last.alias("last"))
-    repeated = narrow.groupBy("conv", "said").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
-    repeated = repeated.select(F.col("conv").alias("r_conv"), F.col("said").alias("r_said"), "first")
+    said = F.md5(F.concat_ws(":", F.length("role"), "role", "text"))
+    narrow = placed.select("conv", "turn", "place", said.alias("said"), _initial(F.col("role")).alias("initial"), last.alias("last"))
+    repeated = (narrow.groupBy("conv", "said").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
+                .select(F.col("conv").alias("r_conv"), F.col("said").alias("r_said"), "first"))
     fault = (F.when(F.col("last") == "", "blank").when(F.col("place") > F.col("first"), "duplicate")
              .when(~F.col("last").isin(".", "!", "?"), "truncated"))
     judged = (narrow.join(repeated, F.col("conv").eqNullSafe(F.col("r_conv")) & (F.col("said") == F.col("r_said")), "left")
               .select("conv", "turn", "place", "initial", fault.alias("fault")))
     code = F.concat("initial", F.when(F.col("fault") == "truncated", "t").when(F.col("fault").isNotNull(), "d").otherwise("-"))
     count = lambda name: F.count_if(F.col("fault") == name).alias(name)
-    blocks = materialize(judged.groupBy("conv", F.shiftright("place", BLOCK_BITS).alias("block")).agg(
+    blocks = judged.groupBy("conv", F.shiftright("place", block_bits).alias("block")).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", code.alias("code")))), lambda r: r.code), "").alias("codes"),
-        F.min("place").alias("first_place"), count("blank"), count("duplicate"), count("truncated")), "blocks")
-
-    spread = blocks.groupBy("conv").agg(F.count("*").alias("n")).where("n > 1").select(F.col("conv").alias("s_conv"))
-    split = blocks.join(spread, F.col("conv").eqNullSafe(F.col("s_conv")), "left")
-    options = materialize(_map(split.select("conv", "block", "codes", "first_place", F.isnull("s_conv").alias("whole"), "s_conv"), _search_block, "x"), "options")
-    raise NotImplementedError
+        F.min("place").alias("first_place"), count("blank"), count("duplicate"), count("truncated"))
+    order = Window.partitionBy("conv").orderBy("first_place")
+    blocks = materialize(blocks.withColumn("parts", F.count("*").over(Window.partitionBy("conv")))
+                         .withColumn("ahead", F.coalesce(F.lag(F.substring("codes", -2, 1)).over(order), F.lit(""))), "blocks")
+
+    options = materialize(_map(blocks.select("first_place", "codes", "parts"), _search_block,
+                               "first_place long, start int, end int, cost long, audit string, preference int"), "options")
+    several = blocks.where("parts > 1").select("conv", "first_place")
+    choices = several.join(options.drop("audit"), "first_place").groupBy("conv").agg(
+        F.collect_list(F.struct("first_place", "start", "end", "cost", "preference")).alias("options"))
+    chosen = _map(choices.select("options"), _choose, "first_place long, start int, end int, closing_cost long, closing string")
+    single = blocks.where("parts = 1").select("first_place", F.lit(OPEN).alias("start"), F.lit(OPEN).alias("end"),
+                                              F.lit(0).cast("long").alias("closing_cost"), F.lit("").alias("closing"))
+    edits = materialize(blocks.join(single.unionByName(chosen).join(options, ["first_place", "start", "end"]), "first_place").select(
+        "conv", "first_place", "start", "codes", "ahead", "blank", "duplicate", "truncated", (F.col("cost") + F.col("closing_cost")).alias("cost"),
+        F.concat("audit", "closing").alias("audit")), "edits")
+
+    initials = F.concat("ahead", F.regexp_replace("codes", "(.).", "$1"))
+    pairs = F.length(initials) - 1
+    illegal = pairs - F.regexp_count(initials, F.lit("(?<=s)u|(?<=u)a|(?<=a)u"))
+    sums = edits.groupBy("conv").agg(*[F.sum(c).alias(c) for c in ("blank", "duplicate", "truncated")],
+                                     F.sum(illegal).cast("long").alias("illegal"), F.sum("cost").alias("cost"))
+    turns = placed.groupBy("conv").agg(F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("long").alias("gaps"))
+    report = (turns.withColumnRenamed("conv", "t_conv").join(sums, F.col("t_conv").eqNullSafe(F.col("conv")))
+              .select("conv", "gaps", "blank", "duplicate", "truncated", "illegal", "cost"))
+
+    steps = _map(edits.select("first_place", "codes", "start", "audit"), _spell_out,
+                 "at long, before array<string>, stays boolean, new_role string, after array<string>")
+    added = lambda roles: F.transform(roles, lambda r: F.struct(r.alias("role"), F.lit("").alias("text")))
+    own = F.struct(F.coalesce("new_role", "role").alias("role"), F.col("text").alias("text"))
+    kept = F.filter(F.array(own), lambda _: F.col("stays"))
+    repaired = (placed.join(steps, F.col("place") == F.col("at"))
+                .select("conv", "place", F.posexplode(F.concat(added("before"), kept, added("after"))).alias("step", "message"))
+                .select("conv", "place", "step", "message.role", "message.text"))
+    return report, edits.select("conv", F.col("first_place").alias("place"), "audit"), repaired

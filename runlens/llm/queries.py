@@ -6,6 +6,7 @@ the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from pathlib import Path
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from runlens.llm.bpe import decode_ids, encode_texts
 from runlens.llm.contamination import find_passages, passage_share
+from runlens.llm.languages import identify_languages, learn_profiles
 from runlens.llm.licenses import find_notices
 from runlens.llm.near_duplicates import group_near_duplicates
 from runlens.llm.neighbours import nearest
@@ -25,7 +27,8 @@ from runlens.llm.secrets import scan_history
 from runlens.llm.token_files import read_token_files, write_token_files
 from runlens.llm.toxicity import held_out, score_toxicity, train_toxicity
 from runlens.llm.urls import judge_urls, labelled_urls, train_urls
-from runlens.session import new_work_dir
+from runlens.llm.vector_codes import compress_vectors
+from runlens.session import materialize, new_work_dir
 from runlens.sources.tables import read_table
 
 # Phrases that are searched for as they stand; other notices and near matches only add labels.
@@ -117,3 +120,20 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     return nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document by profiles of the documents that are not held out, every third by the CRC-32 of its id."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text", "lang"])
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    found = identify_languages(docs.select("doc_id", "text"), learn_profiles(docs.where(~held)))
+    return found.select("doc_id", held.alias("held_out"), "lang_pred", "score")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of every vector, the error of all vectors with its label, and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, root, "embeddings"))
+    coded = materialize(coded, "codes")
+    sums = coded.groupBy(F.col("label").alias("s_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("s_label"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
