@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from runlens.functions.columns import as_date
 from runlens.functions.quantiles import with_quantiles
 from runlens.operators import forest
 from runlens.operators.features import FEATURES, apply_scaler, expand_features, feature_window, scaler_stats
+from runlens.sources.stored import read_parts, replace_parts
 from runlens.sources.tables import read_stored
 
 TRAIN_TREES = 200
@@ -56,15 +56,13 @@ class ModelStore:
 
 
 def training_window(as_of=None, start=None, end=None, days: int = DEFAULT_WINDOW_DAYS, all_history=False):
-    """The window actually used: explicit bounds, else ``days`` ending at ``as_of``."""
+    """The window actually used: each bound as given, else ``as_of`` and ``days`` before it."""
     if all_history:
         return None, None
-    start, end = as_date(start), as_date(end)
-    if end is None:
-        end = as_date(as_of)
-    if start is None and end is not None:
-        start = end - dt.timedelta(days=days)
-    return start, end
+    start, end, as_of = as_date(start), as_date(end), as_date(as_of)
+    if start is None and (as_of or end) is not None:
+        start = (as_of or end) - dt.timedelta(days=days)
+    return start, end or as_of
 
 
 def training_metrics(scored: DataFrame, contamination: float = CONTAMINATION,
@@ -132,11 +130,8 @@ def train_model_version(features: DataFrame, registry: DataFrame, store: ModelSt
     others = registry.where(F.col("model_version") != version).select(*entry.columns) \
         .withColumn("is_current", F.lit(False))
     new_registry = others.unionByName(entry)
-    # The registry is tiny (one row per version); written last and whole. It may be the table that is being read, so the
-    # new one is complete beside it before it takes its place.
-    staging = f"{store.registry}_staging/{version}-{uuid.uuid4().hex}"
-    new_registry.coalesce(1).write.parquet(staging)
-    spark.read.parquet(staging).coalesce(1).write.mode("overwrite").parquet(store.registry)
+    # The registry is tiny (one row per version); written last and whole.
+    replace_parts(new_registry.coalesce(1), store.registry)
     out = spark.createDataFrame([metrics], METRICS_SCHEMA)
     return out.select(
         F.lit(version).alias("model_version"), F.lit(int(feature_version)).alias("feature_version"),
@@ -167,7 +162,8 @@ def load_forest(store: ModelStore, spark: SparkSession, version: int) -> tuple[f
 
 
 def current_model_version(store: ModelStore, spark: SparkSession) -> int:
-    row = spark.read.parquet(store.registry).where(F.col("is_current")).first()
+    registry = read_parts(spark, store.registry)
+    row = None if registry is None else registry.where(F.col("is_current")).first()
     if row is None:
         raise LookupError("the registry has no current model")
     return int(row["model_version"])

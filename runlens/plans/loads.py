@@ -16,8 +16,9 @@ from runlens.functions.columns import as_date, utc_day
 from runlens.functions.jsonify import sanitize_records as sanitize_job_records
 from runlens.operators import daily, features, incremental
 from runlens.plans.modeling import DEFAULT_AS_OF
-from runlens.session import new_work_dir
-from runlens.sources.tables import read_stored, read_table
+from runlens.session import materialize, new_work_dir
+from runlens.sources.stored import read_parts
+from runlens.sources.tables import read_table
 
 
 def _t(spark, root, name):
@@ -34,7 +35,7 @@ def advance_watermark(spark: SparkSession, root: str, out: str | None = None) ->
     marks = _t(spark, root, "ingest_marks")
     incremental.store_marks(incremental.advance_watermark(_t(spark, root, "ci_runs"), _t(spark, root, "ci_job_records"), marks),
                             marks, path)
-    return spark.read.parquet(path).drop("updated_at")
+    return read_parts(spark, path).drop("updated_at")
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
@@ -70,48 +71,50 @@ def _stats_copy(spark: SparkSession, root: str, out: str) -> str:
 
 
 def _read_stats(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*incremental.STATS_COLUMNS)
+    return read_parts(spark, path).select(*incremental.STATS_COLUMNS)
 
 
-def upsert_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert daily metrics computed from all raw jobs into a copy of the stored table."""
-    out = new_work_dir(spark, "upsert_daily")
-    path = _stats_copy(spark, root, out)
+def upsert_daily_metrics(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Upsert daily metrics computed from all raw jobs into the stored ``table``, or into a copy of ``daily_job_stats``.
+
+    ``table`` is a folder kept by these jobs; it may still be missing.
+    """
+    path = table or _stats_copy(spark, root, new_work_dir(spark, "upsert_daily"))
     raw = incremental.recent_raw_jobs(_t(spark, root, "ci_job_records"), _t(spark, root, "ci_runs"), None, 0)
-    incremental.upsert_by_day(path, daily.daily_metrics_with_errors(raw), staging_root=f"{out}/staging")
+    incremental.upsert_by_day(path, daily.daily_metrics_with_errors(raw))
     return _read_stats(spark, path)
 
 
-def recompute_recent_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 3) -> DataFrame:
-    """Re-aggregate the last ``days`` days before ``as_of`` and upsert them into a copy of the stored table."""
-    out = new_work_dir(spark, "recompute_days")
-    path = _stats_copy(spark, root, out)
+def recompute_recent_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 3,
+                          table: str | None = None) -> DataFrame:
+    """Re-aggregate the last ``days`` days before ``as_of`` and upsert them into ``table``, or into a copy of ``daily_job_stats``."""
+    path = table or _stats_copy(spark, root, new_work_dir(spark, "recompute_days"))
     raw = incremental.recent_raw_jobs(_t(spark, root, "ci_job_records"), _t(spark, root, "ci_runs"), as_of, days)
-    incremental.upsert_by_day(path, daily.daily_metrics_with_errors(raw), staging_root=f"{out}/staging")
+    incremental.upsert_by_day(path, daily.daily_metrics_with_errors(raw))
     return _read_stats(spark, path).drop("updated_at")
 
 
-def _feature_store_copies(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
+def _feature_stores(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
     offline, online = f"{out}/feature_rows", f"{out}/online_features"
-    _t(spark, root, "feature_rows").write.mode("overwrite").partitionBy("feature_version").parquet(offline)
-    _t(spark, root, "online_features").write.mode("overwrite").parquet(online)
+    if read_parts(spark, offline) is None or read_parts(spark, online) is None:
+        incremental.store_features(_t(spark, root, "feature_rows"), _t(spark, root, "online_features"), offline, online)
     return offline, online
 
 
 def build_job_features(spark: SparkSession, root: str, as_of=None, days: int = 30,
-                       version: int = 1) -> DataFrame:
+                       version: int = 1, out: str | None = None) -> DataFrame:
     """Job features over a trailing window of stored daily metrics, upserted into both feature stores.
 
-    Without ``as_of`` the window ends at the latest stored day.
+    The stores lie in ``out`` and start as copies of ``feature_rows`` and ``online_features``
+    where they are missing. Without ``as_of`` the window ends at the latest stored day.
     """
-    out = new_work_dir(spark, "job_features")
+    out = out or new_work_dir(spark, "job_features")
     stats = _t(spark, root, "daily_job_stats")
     if as_of is None:
         as_of = stats.agg(F.max("day").alias("d")).first()["d"]
     new = features.build_job_features(stats, as_of, days, version)
-    new.write.mode("overwrite").parquet(f"{out}/computed")
-    computed = spark.read.parquet(f"{out}/computed")
-    offline, online = _feature_store_copies(spark, root, out)
+    computed = materialize(new, "computed_features")
+    offline, online = _feature_stores(spark, root, out)
     incremental.upsert_features(computed, offline, online)
     return computed
 
@@ -128,7 +131,7 @@ def incremental_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     out = out or new_work_dir(spark, "refresh")
     runs, jobs, marks = (_t(spark, root, n) for n in ("ci_runs", "ci_job_records", "ingest_marks"))
     marks_path = f"{out}/ingest_marks"
-    stored_marks = read_stored(spark, marks_path)
+    stored_marks = read_parts(spark, marks_path)
     marks = marks if stored_marks is None else stored_marks
     counts = []
     run_rows = incremental.ingest_runs(runs, marks)
@@ -143,20 +146,18 @@ def incremental_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, day
     counts.append(("jobs", jobs_read, added_jobs))
     counts.append(("rejected_jobs", jobs_read, rejected_rows))
     stats_path = f"{out}/daily_job_stats"
-    if read_stored(spark, stats_path) is None:  # first run: copy the stored metrics in
+    if read_parts(spark, stats_path) is None:  # first run: copy the stored metrics in
         incremental.store_daily_stats(_t(spark, root, "daily_job_stats"), stats_path)
     # Whole days are recomputed from all landed jobs, not only those past the mark.
     raw = incremental.recent_raw_jobs(jobs, runs, as_of, days)
     raw_read = raw.count()
     metric_keys = incremental.upsert_by_day(stats_path, daily.daily_metrics_with_errors(raw),
-                                            staging_root=f"{out}/staging", keep_unchanged_stamp=True)
+                                            keep_unchanged_stamp=True)
     counts.append(("metrics", raw_read, metric_keys))
     stats = _read_stats(spark, stats_path)
     window = incremental.window_rows(stats, as_of, 30)
     new = features.build_job_features(stats, as_of, 30, 1)
-    offline, online = f"{out}/feature_rows", f"{out}/online_features"
-    if read_stored(spark, offline) is None:  # first run: copy the stored feature stores in
-        _feature_store_copies(spark, root, out)
+    offline, online = _feature_stores(spark, root, out)
     written = incremental.upsert_features(new, offline, online)
     counts.append(("features", window.count(), written))
     new_marks = incremental.advance_watermark(runs, jobs, marks)

@@ -16,7 +16,8 @@ from runlens.operators.features import FEATURES, expand_features, standardize
 from runlens.plans.report import run_table
 from runlens.session import ensure_checkpoint_dir, new_work_dir
 from runlens.sources.files import export_csv
-from runlens.sources.tables import read_stored, read_table
+from runlens.sources.stored import read_parts
+from runlens.sources.tables import read_table
 
 # The day the stored model data is taken to end at when no date is given.
 DEFAULT_AS_OF = dt.date(2024, 9, 1)
@@ -171,16 +172,16 @@ def training_metrics(spark: SparkSession, root: str) -> DataFrame:
 # Model versions ------------------------------------------------------------------
 
 def train_model_version(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, start=None, end=None,
-                        feature_version: int = 1, store: models.ModelStore | None = None) -> DataFrame:
+                        feature_version: int = 1, all_history: bool = False, store: models.ModelStore | None = None) -> DataFrame:
     """Train the next model version on the offline features and register it as current.
 
     Versions continue the store's own registry, or the table ``model_versions`` for a new store.
     """
     store = store or models.ModelStore(new_work_dir(spark, "models"))
-    registry = read_stored(spark, store.registry)
+    registry = read_parts(spark, store.registry)
     return models.train_model_version(read_table(spark, root, "feature_rows"),
                                       read_table(spark, root, "model_versions") if registry is None else registry, store, as_of=as_of,
-                                      start=start, end=end, feature_version=feature_version)
+                                      start=start, end=end, feature_version=feature_version, all_history=all_history)
 
 
 def _scoring_store(spark: SparkSession, root: str, store: models.ModelStore | None) -> tuple[models.ModelStore, str]:

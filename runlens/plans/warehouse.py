@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import features as feat
 from runlens.operators import warehouse as wh
+from runlens.session import new_work_dir
+from runlens.sources.stored import read_parts, replace_parts
 from runlens.sources.tables import read_table
 
 
@@ -57,7 +59,9 @@ def expand_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.expand_features(read_table(spark, root, "feature_rows"))
 
 
-def standardize(spark: SparkSession, root: str) -> DataFrame:
-    """Scaled feature rows; the statistics are the second result of ``features.standardize``."""
-    scaled, _ = feat.standardize(feat.expand_features(read_table(spark, root, "feature_rows")))
-    return scaled
+def standardize(spark: SparkSession, root: str, stats: str | None = None) -> DataFrame:
+    """Scaled feature rows. Mean and deviation of each feature are kept in the table ``stats`` for ``apply_scaler``."""
+    stats = stats or f"{new_work_dir(spark, 'scaler')}/stats"
+    rows = feat.expand_features(read_table(spark, root, "feature_rows"))
+    replace_parts(feat.scaler_stats(rows), stats)
+    return feat.apply_scaler(rows, read_parts(spark, stats))

@@ -16,10 +16,13 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a table that a job keeps, or None before its first write. Any other failure is raised."""
+def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """Read a table that a job keeps, or None before its first write. Any other failure is raised.
+
+    With a ``schema``, a folder whose first write stopped halfway reads as empty.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from runlens.operators import evaluate, models, recommend
 from runlens.plans import loads, modeling, report
 from runlens.session import new_work_dir
+from runlens.sources.stored import read_parts
 from runlens.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -75,7 +76,7 @@ def test_recommendations(spark, root):
 def test_train_register_and_score(spark, root):
     store = models.ModelStore(new_work_dir(spark, "test_models"))
     entry = modeling.train_model_version(spark, root, store=store).first()
-    registry = spark.read.parquet(store.registry)
+    registry = read_parts(spark, store.registry)
     before = read_table(spark, root, "model_versions").where("is_current").first()["model_version"]
     assert entry["model_version"] == before + 1
     assert registry.where("is_current").count() == 1
@@ -97,7 +98,7 @@ def test_stored_models_score_and_compare_without_training(spark):
     old, new = (modeling.train_model_version(spark, root, as_of=day, store=store).first()["model_version"]
                 for day in ("2024-07-01", "2024-09-01"))
     assert new == old + 1
-    registry = spark.read.parquet(store.registry).orderBy("model_version").collect()
+    registry = read_parts(spark, store.registry).orderBy("model_version").collect()
     online = read_table(spark, root, "online_features")
     rows = {r["entity_key"]: r for r in models.compare_models(online, store, old, new).collect()}
     back = {r["entity_key"]: r for r in models.compare_models(online, store, new, old).collect()}
@@ -107,7 +108,7 @@ def test_stored_models_score_and_compare_without_training(spark):
     assert {r["run_id"]: (r["model_version"], r["score"]) for r in scored} == {k: (new, r["new_score"]) for k, r in rows.items()}
     past = modeling.backfill_predictions(spark, root, days=365, version=old, store=store)
     assert past.count() > 0 and past.where(F.col("model_version") != old).count() == 0
-    assert spark.read.parquet(store.registry).orderBy("model_version").collect() == registry
+    assert read_parts(spark, store.registry).orderBy("model_version").collect() == registry
     with pytest.raises(KeyError):
         models.compare_models(online, store, old, new + 1)
 
@@ -133,9 +134,9 @@ def test_incremental_refresh_rerun_changes_nothing(spark):
     root = data_root("sf0.001")
     out = new_work_dir(spark, "test_refresh")
     first = {r["stage"]: r for r in loads.incremental_refresh(spark, root, out=out).collect()}
-    stats_before = spark.read.parquet(f"{out}/daily_job_stats").orderBy("project_id", "job_name", "day").collect()
+    stats_before = read_parts(spark, f"{out}/daily_job_stats").orderBy("project_id", "job_name", "day").collect()
     second = {r["stage"]: r for r in loads.incremental_refresh(spark, root, out=out).collect()}
-    stats_after = spark.read.parquet(f"{out}/daily_job_stats").orderBy("project_id", "job_name", "day").collect()
+    stats_after = read_parts(spark, f"{out}/daily_job_stats").orderBy("project_id", "job_name", "day").collect()
     assert first["runs"]["rows_written"] > 0
     assert second["runs"]["rows_written"] == 0 and second["jobs"]["rows_written"] == 0
     assert stats_before == stats_after
