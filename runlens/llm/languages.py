@@ -34,7 +34,8 @@ def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     inside = _letters()[points]
     points = np.where(inside, points, 32)[inside | np.concatenate([[True], inside[:-1]])]
     pairs = points[:-1] | points[1:] << 21
-    grams, counts = np.unique(np.concatenate([points[points != 32], pairs, pairs[:-1] | points[2:] << 42]), return_counts=True)
+    triples = (pairs[:-1] | points[2:] << 42)[points[1:-1] != 32]  # none reaches over two words
+    grams, counts = np.unique(np.concatenate([points[points != 32], pairs, triples]), return_counts=True)
     return (grams, counts) if inside.any() else (grams[:0], counts[:0])
 
 
