@@ -4,36 +4,37 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KMEANS_FEATURES = ["dur_total", "stage_build", "stage_test", "stage_deploy", "fail_rate"]
 
 
-def kmeans_clusters(table: DataFrame, features: list[str] = KMEANS_FEATURES, k: int = 3, seed: int = 42,
-                    max_iter: int = 300, id_col: str = "run_id") -> DataFrame:
-    """Euclidean k-means on unscaled features; one row per run with its cluster number.
+def fit_centers(table: DataFrame, features: list[str] = KMEANS_FEATURES, k: int = 3, seed: int = 42,
+                max_iter: int = 300) -> list[list[float]]:
+    """Euclidean k-means on unscaled features (nulls as 0): the centroids, ascending by the first feature.
 
-    MLlib fits the centroids (tolerance 0, so it stops when no centroid moves or
-    after ``max_iter``). Clusters are then numbered by ascending centroid of the
-    first feature, and each row is assigned to its nearest renumbered centroid,
-    ties going to the lower number.
+    Tolerance 0: fitting stops when no centroid moves or after ``max_iter``.
     """
-    rows = table.select(id_col, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
-    vectors = VectorAssembler(inputCols=features, outputCol="_v").transform(rows).persist()
+    rows = table.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
+    vectors = VectorAssembler(inputCols=features, outputCol="_v").transform(rows).select("_v").persist()
     try:
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v",
                        predictionCol="_c").fit(vectors)
-        centers = [list(map(float, c)) for c in model.clusterCenters()]
+        return sorted(list(map(float, c)) for c in model.clusterCenters())
     finally:
         vectors.unpersist()
-    centers.sort(key=lambda c: tuple(c))
-    # Squared distance to each centroid; the first strictly smaller one wins.
-    dists = [sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features)) for c in centers]
-    best = F.lit(0)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        closer = dists[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.least(best_d, dists[j])
-    return rows.select(id_col, best.cast("int").alias("cluster"))
+
+
+def nearest_center(centers: list[list[float]], features: list[str] = KMEANS_FEATURES) -> Column:
+    """Number of the nearest centroid; ties go to the lower number."""
+    values = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features]
+    dists = [sum((v - F.lit(x)) ** 2 for v, x in zip(values, c)) for c in centers]
+    return (F.array_position(F.array(*dists), F.array_min(F.array(*dists))) - 1).cast("int")
+
+
+def kmeans_clusters(table: DataFrame, features: list[str] = KMEANS_FEATURES, k: int = 3, seed: int = 42,
+                    max_iter: int = 300, id_col: str = "run_id") -> DataFrame:
+    """One row per run with its cluster number, in ascending order of the clusters' first feature."""
+    centers = fit_centers(table, features, k, seed, max_iter)
+    return table.select(id_col, nearest_center(centers, features).alias("cluster"))

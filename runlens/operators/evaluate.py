@@ -15,6 +15,7 @@ from runlens.functions.columns import safe_ratio
 from runlens.functions.quantiles import grouped_exact_quantiles
 from runlens.functions.sampling import select_smallest, uniform
 from runlens.operators import forest
+from runlens.session import materialize
 
 EVAL_FEATURES = ["dur_total", "stage_build", "stage_test", "stage_deploy", "fail_rate", "max_retries"]
 STAGES = ["build", "test", "deploy"]
@@ -70,9 +71,9 @@ def inject_anomalies(table: DataFrame, fraction: float = 0.15, minimum: int = 10
 
 def score_evaluation_set(injected: DataFrame, trees: int = 200, contamination: float = 0.10,
                          seed: int = 42) -> DataFrame:
-    """Fit the forest on the evaluation set, score it, and add decision and flag."""
+    """Fit the forest on the evaluation set, score it once, and add decision and flag."""
     model = forest.fit(injected, EVAL_FEATURES, ["run_id"], trees=trees, seed=seed)
-    scored = forest.score(injected, model)
+    scored = materialize(forest.score(injected, model), "scores")
     offset = forest.score_offset(scored, contamination)
     return forest.decide(scored, offset)
 

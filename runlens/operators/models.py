@@ -20,6 +20,7 @@ from runlens.functions.columns import as_date
 from runlens.functions.quantiles import with_quantiles
 from runlens.operators import forest
 from runlens.operators.features import FEATURES, apply_scaler, expand_features, feature_window, scaler_stats
+from runlens.session import materialize
 from runlens.sources.stored import read_parts, replace_parts
 from runlens.sources.tables import read_stored
 
@@ -110,7 +111,7 @@ def train_model_version(features: DataFrame, registry: DataFrame, store: ModelSt
     _write_version(stats, version, store.scalers)
     stored_nodes = spark.read.parquet(store.nodes).where(F.col("model_version") == version).drop("model_version")
     model = forest.Forest(stored_nodes, FEATURES, model.psi, trees)
-    scored = forest.score(scaled, model)
+    scored = materialize(forest.score(scaled.select(*FEATURES), model).select("score"), "scores")
     metrics = training_metrics(scored, contamination).first().asDict()
     rows.unpersist()
     params = spark.createDataFrame(

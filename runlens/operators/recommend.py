@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from runlens.functions.quantiles import with_quantiles
 from runlens.operators import clusters, forest
 from runlens.operators.stats import long_format
+from runlens.session import materialize
 
 REC_FEATURES = ["dur_total", "stage_build", "stage_test", "stage_deploy", "fail_rate"]
 THRESHOLD_PCTS = [0.5, 0.75, 0.9, 0.95, 0.99]
@@ -89,9 +90,10 @@ def z_of(value: F.Column, t: F.Column) -> F.Column:
     return F.when(t["std"] > 0, (value - t["mean"]) / t["std"]).otherwise(F.lit(0.0))
 
 
-def with_context(table: DataFrame, thresholds: DataFrame, features: list[str] = REC_FEATURES) -> DataFrame:
-    """Per run, wide: a struct per feature with value, level, z, elevated and p50."""
-    base = table.select("run_id", *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
+def with_context(table: DataFrame, thresholds: DataFrame, features: list[str] = REC_FEATURES,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per run, wide: the columns to ``keep`` and a struct per feature with value, level, z, elevated and p50."""
+    base = table.select("run_id", *keep, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
     joined = base.crossJoin(F.broadcast(_threshold_row(thresholds, features)))
     ctx = []
     for f in features:
@@ -100,7 +102,7 @@ def with_context(table: DataFrame, thresholds: DataFrame, features: list[str] =
         ctx.append(F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"), level.alias("level"),
                             z_of(F.col(f), t).alias("z"), level.isin(*ELEVATED_LEVELS).alias("elevated"),
                             t["p50"].alias("p50")).alias(f"_c_{f}"))
-    return joined.select("run_id", *ctx)
+    return joined.select("run_id", *keep, *ctx)
 
 
 def feature_context(table: DataFrame, thresholds: DataFrame, features: list[str] = REC_FEATURES) -> DataFrame:
@@ -209,13 +211,12 @@ def recommend(table: DataFrame, trees: int = 100, contamination: float = 0.1, se
                 empty = empty.withColumn(c, F.lit(None).cast(t))
         return empty
     model = forest.fit(base, REC_FEATURES, ["run_id"], trees=trees, seed=seed, n=n)
-    scored = forest.score(base, model)
+    # Every row is scored once; thresholds, clusters and advice then read the stored scores.
+    scored = materialize(forest.score(base, model), "scores")
     offset = forest.score_offset(scored, contamination)
-    flagged = scored.where(F.col("score") < F.lit(offset)).select("run_id", "score")
-    thresholds = learn_thresholds(base)
-    labels = clusters.kmeans_clusters(base, seed=seed)
-    wide = (with_context(base, thresholds).join(flagged, "run_id", "inner")
-            .join(labels, "run_id", "left"))
+    cluster = clusters.nearest_center(clusters.fit_centers(scored, seed=seed))
+    flagged = scored.where(F.col("score") < F.lit(offset)).withColumn("cluster", cluster)
+    wide = with_context(flagged, learn_thresholds(scored), keep=("score", "cluster"))
     step = wide.select("*", *pattern_columns(), *gain_columns())
     if with_advice:
         step = step.select("*", *advice_columns())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runlens.operators import clusters, evaluate, forest, models, recommend, stats
 from runlens.operators.features import FEATURES, expand_features, standardize
 from runlens.plans.report import run_table
-from runlens.session import ensure_checkpoint_dir, new_work_dir
+from runlens.session import ensure_checkpoint_dir, materialize, new_work_dir
 from runlens.sources.files import export_csv
 from runlens.sources.stored import read_parts
 from runlens.sources.tables import read_table
@@ -156,7 +156,7 @@ def iforest_fit(spark: SparkSession, root: str, trees: int = 200, max_samples: i
 def _scored_features(spark: SparkSession, root: str) -> DataFrame:
     scaled = _scaled_features(spark, root)
     model = forest.fit(scaled, FEATURES, ["entity_key", "feature_version"], trees=200, seed=42)
-    scored = forest.score(scaled, model)
+    scored = materialize(forest.score(scaled, model), "scores")
     return forest.decide(scored, forest.score_offset(scored, 0.1))
 
 
