@@ -21,7 +21,7 @@ from runlens.llm.frames import annotate
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. ``group`` must have ``least`` characters. Raise ``version`` with every change.
+    """A kind of secret. ``group`` must have ``least`` characters, and ``span`` is the secret's place. Raise ``version`` with every change.
 
     ``hints``: a text without any of these lower-case strings can't match; none given means always look.
     """
@@ -32,6 +32,7 @@ class Rule:
     group: int = 0
     version: int = 1
     hints: tuple[str, ...] = ()
+    span: int = 0
 
     @property
     def name(self) -> str:
@@ -45,7 +46,9 @@ RULES = (
     # Shorter runs can't pass, so the pattern need not stop at each of them.
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 24),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]+-----END [A-Z ]*PRIVATE KEY-----)?", hints=("-----begin",)),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hints=("eyj",)),
+    # Every run of characters is read once, up to the first place where a token may begin.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])(?:(?!\beyJ)[A-Za-z0-9_-])*+(eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+)",
+         hints=("eyj",), version=2, span=1),
     Rule("service_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,}|xox[abprs]-[A-Za-z0-9-]{10,})",
          hints=("gh", "glpat-", "xox")),
 )
@@ -61,7 +64,7 @@ def find_secrets(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[str,
     for order, rule in enumerate(rules):
         if rule.hints and not any(h in low for h in rule.hints):
             continue
-        found += [(m.start(), order, m.end()) for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least]
+        found += [(m.start(rule.span), order, m.end(rule.span)) for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least]
     return [(rules[order].name, start, end) for start, order, end in sorted(found)]
 
 
@@ -125,9 +128,15 @@ def scan_history(docs: DataFrame, ledger: str, place: str = "doc_id", text: str
 
 
 def redact(docs: DataFrame, found: DataFrame, place: str = "doc_id", text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """Put ``mark`` in place of every secret that ``scan_history`` found in the same rows. Overlapping ones share a mark."""
-    some = found.where(F.size("spans") > 0).select(F.col(place).alias("_place"), F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).distinct()
-    same = F.col(place).eqNullSafe(F.col("_place")) & (F.sha2(text, 256) == F.col("_blob"))
+    """Put ``mark`` in place of every secret that ``scan_history`` found in the same rows. Overlapping ones share a mark.
+
+    All columns stay, whatever their names. Null and empty texts stay as they are.
+    """
+    names = docs.columns
+    plain = docs.toDF(*[f"c{i}" for i in range(len(names))])  # names that can't clash with those of the findings
+    own_place, own_text = (f"c{names.index(name)}" for name in (place, text))
+    some = found.where(F.size("spans") > 0).select(F.col(place).alias("place"), "blob", "spans").distinct()
+    same = F.col(own_place).eqNullSafe(F.col("place")) & (F.sha2(own_text, 256) == F.col("blob"))
 
     def start():
         def work(texts: list[str | None], spans: list[list[dict] | None]):
@@ -145,6 +154,5 @@ def redact(docs: DataFrame, found: DataFrame, place: str = "doc_id", text: str =
 
         return work
 
-    order = docs.columns
-    marked = annotate(docs.join(some, same, "left"), [text, "_spans"], start, StructType([StructField(text, StringType())]))
-    return marked.select(*order)
+    marked = annotate(plain.join(some, same, "left"), [own_text, "spans"], start, StructType([StructField(own_text, StringType())]))
+    return marked.select(*plain.columns).toDF(*names)

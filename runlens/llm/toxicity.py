@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -20,6 +20,7 @@ from runlens.llm.frames import annotate
 from runlens.llm.words import FOLD
 
 LABELLED_ROWS = 2000  # of each class, at most, drawn by a hash of the id
+SAMPLE_BYTES = 128 << 20  # of each class, at most; texts longer than a hundredth of it are not used for training
 GRAMS, BUCKETS, WIDTH = (3, 4, 5), 1 << 16, 4
 BLANKS = 500  # n-grams without meaning in every average, which keep a few words from deciding too much
 EPOCHS, STEPS, BATCH, RATE = 12, 300, 128, 0.3  # passes over the texts, more if they are few
@@ -127,17 +128,21 @@ def held_out(key: str = "doc_id"):
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                   rows: int = LABELLED_ROWS) -> ToxicityModel:
+                   rows: int = LABELLED_ROWS, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
     """Train on at most ``rows`` labelled documents of each class that are not held out.
 
     Both classes count the same in total. Labels other than 0 and 1 and rows
-    without an id are ignored; of repeated ids, the larger label holds.
+    without an id are ignored; of repeated ids, the larger label and the first
+    text in order hold. The texts of a class take at most ``sample_bytes``.
     """
     known = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull() & ~held_out(key))
              .groupBy(F.col(key).alias("id")).agg(F.max(label).alias("toxic")))
     drawn = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(rows) for c in (0, 1)]
-    sample = (docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-              .join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").orderBy("id", "text").collect())
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    texts = (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(size <= sample_bytes // 100)
+             .join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").groupBy("id", "toxic").agg(F.min("text").alias("text")))
+    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id"))
+    sample = texts.withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes).orderBy("id").select("text", "toxic").collect()
     toxic = [r.toxic for r in sample]
     return fit([r.text for r in sample], toxic, tuple(len(toxic) / 2 / max(1, toxic.count(c)) for c in (0, 1)))
 

@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = 1 << 14
 
-# A small labelled table: names of sites that corpora leave out, and of ordinary ones, under usual hosts and paths.
-UNWANTED = ("casino-win", "online-casino", "poker-room", "free-bets", "sports-bets", "cheap-pills", "pills-shop", "ads-track",
-            "click-ads", "spam-farm", "link-farm", "adult-x", "adult-cams", "xxx-videos", "free-warez", "win-lottery",
-            "casino", "casino-slots", "win-big", "adult", "x-rated", "bets", "cheap-loans", "pills", "spam", "ads", "track-ads", "warez")
+# A small labelled table: words for what corpora leave out, and for ordinary sites, alone or with common parts of names.
+UNWANTED = ("casino", "casinos", "slots", "poker", "roulette", "jackpot", "betting", "bet", "bets", "gambling", "lottery", "pills", "viagra", "diet-pills",
+            "adult", "adults-only", "porn", "xxx", "escorts", "spam", "spammer", "link-farm", "ad", "ads", "adserver", "banner-ads", "tracker", "clicks",
+            "warez", "cracks", "torrents", "payday-loans")
 ORDINARY = ("city-library", "museum", "university", "daily-news", "weather", "cooking", "gardening", "history", "science-notes",
             "open-data", "travel", "the-other-one", "thinking", "nation", "station", "northern", "health-care", "schools", "music", "books",
             "railway", "thread", "theatre", "translation", "anthology", "rivers", "mountains", "chess-club", "astronomy", "handmade")
-HOSTS = ("www.{}.com", "{}.org", "blog.{}.net", "m.{}.com", "{}.example.com")
+PARTS = ("best", "my", "new", "online", "shop", "world", "zone", "24")
+HOSTS = tuple(f"{front}{{}}.{end}" for front in ("", "www.", "blog.", "m.") for end in ("com", "org", "net", "example.com"))
 PATHS = ("/{}/{}", "/{}/{}.html", "/{}/{}/", "/")
-COPIES = 8  # of each unwanted name, under different hosts and paths
-INVENTED = 300  # ordinary sites whose names mean nothing, so that an unknown name alone is no reason to block
+INVENTED = 500  # ordinary sites whose names mean nothing, so that an unknown name alone is no reason to block
 
 
 @dataclass(frozen=True)
@@ -82,17 +82,19 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     rng = Random(1)
     invented = ["".join(rng.choice("eeetttaaoonnihsrdlu") for _ in range(rng.randint(4, 10))) for _ in range(INVENTED)]
     rows = []
-    for label, names in ((1.0, UNWANTED), (0.0, (*ORDINARY, *invented))):
-        for name in names * COPIES if label else names:
+    for label, words in ((1.0, UNWANTED), (0.0, ORDINARY)):
+        names = [name for w in words for name in (w, *(f"{p}-{w}" for p in PARTS), *(f"{w}-{p}" for p in PARTS))]
+        # Every name stands under every kind of host, so that these say nothing about the label.
+        for host in (h.format(name) for name in (names if label else names + invented) for h in HOSTS):
             path = rng.choice(PATHS).format(rng.choice(("en", "de", "fr", "es", "news", "item")), rng.randint(1, 9999))
-            rows.append((f"https://{rng.choice(HOSTS).format(name)}{path}", label))
+            rows.append((f"https://{host}{path}", label))
     return spark.createDataFrame(rows, "url string, label double").coalesce(1)
 
 
 def train_urls(labelled: DataFrame) -> LogisticRegressionModel:
     """Logistic regression on hashed n-grams of host and path, from ``url`` and ``label``."""
     parts = labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "label")
-    return LogisticRegression(regParam=0.0005, standardization=False, maxIter=100).fit(_features(parts))
+    return LogisticRegression(regParam=0.0001, standardization=False, maxIter=100).fit(_features(parts))
 
 
 def judge_urls(pages: DataFrame, model: LogisticRegressionModel, key: str = "page_id", url: str = "url",

@@ -14,13 +14,13 @@ def fold(text: str | None) -> tuple[int, str]:
     The result holds one character for each UTF-8 byte, so it can be searched
     by position and matched with other folded texts. Null has no words.
     """
-    words = (text or "").encode().translate(FOLD).split()
+    words = word_list(text)
     return len(words), f" {b' '.join(words).decode('latin-1')} " if words else ""
 
 
-def spaces(folded: str) -> np.ndarray:
-    """Positions of the spaces of a folded text: word ``i`` stands between spaces ``i`` and ``i + 1``."""
-    return np.flatnonzero(np.frombuffer(folded.encode("latin-1"), np.uint8) == 32)
+def word_list(text: str | None) -> list[bytes]:
+    """The folded words in UTF-8. Null has none."""
+    return (text or "").encode().translate(FOLD).split()
 
 
 def word_offsets(text: str) -> tuple[np.ndarray, np.ndarray]:

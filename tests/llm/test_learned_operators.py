@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from runlens.llm import toxicity
 from runlens.llm.neighbours import nearest
 from runlens.llm.pages import extract_text, labelled_pages, leaf_blocks, train_labeller
 from runlens.llm.toxicity import fit
@@ -28,6 +29,21 @@ def test_misspelt_words_share_their_score():
     assert fit(["x"], [0]).scorer()(["y"])[0] < 0.01
 
 
+def test_training_sample_is_bounded(spark, monkeypatch):
+    docs = [(i % 3 if i < 300 else i, f"text {i} " + ("awful" if i % 2 else "kind")) for i in range(600)] + [(601, None), (603, "x" * 5000), (None, "no id")]
+    labels = [(i, i % 2) for i in range(610)] + [(None, 1), (4, 7), (1, 1)]
+    used = []
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, weights: used.extend(zip(texts, toxic)))
+    docs, labels = spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(labels, "doc_id int, toxic int")
+    toxicity.train_toxicity(docs, labels, rows=400, sample_bytes=1500)
+    assert len(set(used)) == len(used) and all(1400 < sum(len(t or "") for t, c in used if c == k) <= 1500 for k in (0, 1))
+    assert not any(t and t.startswith("xx") for t, _ in used)
+    used.clear()
+    toxicity.train_toxicity(docs, labels, rows=10)
+    assert [c for _, c in used].count(0) <= 10 >= [c for _, c in used].count(1)
+    assert toxicity.train_toxicity(docs.limit(0), labels.limit(0)) is None and toxicity.score_toxicity(docs.limit(0), fit([], [])).count() == 0
+
+
 def test_page_text_on_unseen_pages(spark):
     model, wrong, total = train_labeller(), 0, 0
     for html, labels in labelled_pages(100, seed=77):

@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -87,17 +89,38 @@ def test_misspelt_notices_side_by_side(text, places):
     assert [(word, edits) for _, _, word, _, edits in NoticeSearch().find(fold(text)[1])] == places
 
 
-@pytest.mark.parametrize("limit", [1 << 20, 10])  # one pass, and one for each item
+@pytest.mark.parametrize("limit", [1 << 18, 1])  # one pass, and one for each item
 def test_passages_mapped_to_text(spark, docs, limit):
     items = spark.createDataFrame([(1, "One two, THREE"), (2, None), (3, " ".join(f"w{i}" for i in range(20)))], "item_id int, text string")
     texts = spark.createDataFrame([(1, "é zero one—two one TWO three."), (2, " ".join(f"W{i}" for i in range(3, 17)) + " end")], "doc_id int, text string")
-    a, b = passage_share(find_passages(texts, items, automaton_bytes=limit)).orderBy("doc_id").collect()
+    a, b = passage_share(find_passages(texts, items, automaton_windows=limit)).orderBy("doc_id").collect()
     assert (a.n_hit, a["items"], a.contaminated) == (3, ["1"], True)
     assert a.text[a.hits[0].start:a.hits[0].end] == "one TWO three"
     assert (b.n_words, b.n_hit, b["items"]) == (15, 14, ["3"])
     assert passage_share(find_passages(docs, items)).where("contaminated").count() == 0
 
 
+def test_passages_equal_brute_force(spark):
+    rng = random.Random(5)
+    some = lambda n: [rng.choice(["a", "b", "ä", "7"]) for _ in range(n)]
+    items = [(f"i{i}", some(rng.randint(0, 9))) for i in range(12)] + [("i0", some(4)), ("none", [])]
+    texts = [some(rng.randint(0, 60)) for _ in range(40)]
+    frame = lambda rows: spark.createDataFrame([(k, rng.choice([" ", "-", ". "]).join(w)) for k, w in rows], "item_id string, text string")
+    found = passage_share(find_passages(frame([(str(i), t) for i, t in enumerate(texts)]), frame(items), size=4, automaton_windows=20)).collect()
+    for row in found:
+        words, hit, names = texts[int(row.item_id)], set(), set()
+        for name, own in items:
+            windows = [own[i:i + 4] for i in range(max(1, len(own) - 3))] if own else []
+            for window in windows:
+                for i in range(len(words) - len(window) + 1):
+                    if words[i:i + len(window)] == window:
+                        hit.update(range(i, i + len(window)))
+                        names.add(name)
+        assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(names))
+        assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
+    assert len(found) == 40 and find_passages(frame([]), frame(items)).count() == 0 and find_passages(frame(items), frame([])).where("n_words > 0 and size(hits) > 0").count() == 0
+
+
 def _sets(text, size):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").replace("\n", " ").replace("\t", " ").split(" ")
     words = [w for w in words if w]
@@ -147,6 +170,22 @@ def test_ledger_scans_each_content_once(spark, tmp_path):
     assert clean.where("doc_id = 1").head().text == "é [secret]' [secret]"
 
 
+def test_redaction_keeps_columns_with_any_name(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "token: abcdef!", "a", "b"), (2, None, None, None)], "doc_id int, text string, spans string, blob string")
+    clean = redact(rows, scan_history(rows, f"{tmp_path}/ledger")).orderBy("doc_id").collect()
+    assert list(map(tuple, clean)) == [(1, "[secret]!", "a", "b"), (2, None, None, None)]
+
+
+def test_web_tokens_in_linear_time():
+    token = "eyJ" + "a-" * 9 + ".eyJ" + "b" * 9 + "." + "c_"
+    for text in (token, f"jwt-{token} x", f"é{token}", f"-eyJ-eyJ-{token}", f"eyJaaaaaaaa.{token}", f"{token}.{token}"):
+        plain = re.finditer(r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", text)
+        assert [(s, e) for name, s, e in find_secrets(text) if name == "web_token:2"] == [m.span() for m in plain]
+    began = time.process_time()
+    assert find_secrets("-eyJabcdefgh" * 200_000) == []
+    assert time.process_time() - began < 10
+
+
 def test_short_secret_still_covers_its_text():
     assert find_secrets("token=token: abcdefgh") == []
     assert find_secrets("token=abc secret=abcdef") == [("assign:1", 10, 23)]
