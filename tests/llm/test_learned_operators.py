@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runlens.llm import toxicity
-from runlens.llm.neighbours import nearest
+from runlens.llm.neighbours import nearest, pair_blocks
 from runlens.llm.pages import extract_text, labelled_pages, leaf_blocks, train_labeller
 from runlens.llm.toxicity import fit
 from runlens.llm.urls import judge_urls, labelled_urls, train_urls
@@ -106,3 +106,10 @@ def test_neighbours_recall_and_odd_rows(spark):
     assert [got[100][k][0] for k in range(1, 11)] == [7, *range(101, 110)]
     few = nearest(spark.createDataFrame(rows[:4], "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
     assert few.count() == 3 and nearest(few.select("vec_id", F.array("score").alias("embedding")).limit(0), F.lit(True)).count() == 0
+
+
+def test_tasks_hold_few_pairs_of_blocks(spark):
+    index, asked = spark.range(40).select(F.col("id").cast("int").alias("block")), spark.range(5).select(F.col("id").cast("int").alias("group"))
+    pairs = pair_blocks(index, asked, 40, 5)
+    held = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == pairs.distinct().count() == 200 and max(held) <= 8
