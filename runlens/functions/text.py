@@ -144,11 +144,17 @@ TAIL_LINES = 100
 MIN_TAIL_CHARS = 50
 TRUNCATION_MARK = "\n... (truncated)"
 
-_BLANK = r"(?U)^\s*$"
+# From the last error word to the end of the text.
+_LAST_ERROR = "(?s)^.*((?:" + "|".join(LOG_ERROR_WORDS) + ").*)"
 
 
-def _is_blank(c: Column) -> Column:
-    return c.rlike(_BLANK)
+def _line_breaks(c: Column) -> Column:
+    return F.length(c) - F.length(F.replace(c, F.lit("\n"), F.lit("")))
+
+
+def _last_lines(c: Column, count: int | Column) -> Column:
+    count = F.lit(count) if isinstance(count, int) else count
+    return F.call_function("substring_index", c, F.lit("\n"), -count)
 
 
 def _cut(snippet: Column) -> Column:
@@ -166,33 +172,14 @@ def log_snippet(log: str | Column) -> Column:
     lines, unless too little text remains.
     """
     text = col(log)
-    lines = F.split(text, "\n", -1)
-    n = F.size(lines)
-    low = F.greatest(F.lit(0), n - SEARCH_LINES)
-
-    def is_error_line(line: Column) -> Column:
-        up = F.upper(line)
-        cond = None
-        for w in LOG_ERROR_WORDS:
-            c = up.contains(w)
-            cond = c if cond is None else cond | c
-        return cond
-
-    hit = F.array_max(F.transform(
-        lines, lambda line, i: F.when((i > low) & is_error_line(line), i)))
-    start = F.greatest(F.lit(0), hit - CONTEXT_LINES)
-    around = F.array_join(F.slice(lines, start + 1, n - start), "\n")
-
-    tail_len = F.least(n, F.lit(TAIL_LINES))
-    tail = F.slice(lines, n - tail_len + 1, tail_len)
-    first_text = F.array_min(F.transform(tail, lambda line, i: F.when(~_is_blank(line), i)))
-    kept = F.when(first_text.isNull(), F.array().cast("array<string>")).otherwise(
-        F.slice(tail, first_text + 1, F.size(tail) - first_text))
-    tail_text = _cut(F.array_join(kept, "\n"))
-    stripped = F.regexp_replace(tail_text, r"(?U)^\s+|\s+$", "")
-
-    return (F.when(text.isNull() | _is_blank(text), F.lit(None).cast("string"))
-            .when(n <= SHORT_LOG_LINES, F.substring(text, 1, SNIPPET_CHARS))
-            .when(hit.isNotNull(), _cut(around))
-            .when(F.length(stripped) < MIN_TAIL_CHARS, F.lit(None).cast("string"))
-            .otherwise(tail_text))
+    # The search covers whole texts, not arrays of lines, so that a log is not taken apart for every use.
+    from_error = F.regexp_extract(F.upper(_last_lines(text, SEARCH_LINES - 1)), _LAST_ERROR, 1)
+    below = _line_breaks(from_error)
+    hit = (from_error != "") & (below < _line_breaks(text))
+    around = _last_lines(text, below + (1 + CONTEXT_LINES))
+    tail = _cut(F.regexp_replace(_last_lines(text, TAIL_LINES), r"(?U)^\s*\n", ""))
+
+    return (F.when(text.isNull() | ~text.rlike(r"(?U)\S"), F.lit(None).cast("string"))
+            .when(_line_breaks(text) < SHORT_LOG_LINES, F.substring(text, 1, SNIPPET_CHARS))
+            .when(hit, _cut(around))
+            .when(tail.rlike(rf"(?Us)\S.{{{MIN_TAIL_CHARS - 2},}}\S"), tail))

@@ -79,3 +79,17 @@ def test_snippet_tail_rules(spark):
     huge = [f"all good {i} " + "z" * 100 for i in range(40)]
     cut = _one(spark, log_snippet, _log(huge))
     assert cut.endswith("\n... (truncated)") and len(cut) == 2000 + len("\n... (truncated)")
+
+
+def test_snippet_reads_a_log_as_one_text(spark):
+    # Made-up logs: an error in the first line, just outside and just inside the searched lines, and none.
+    quiet = [f"step {i} went through" for i in range(300)]
+    logs = [["an error"] + quiet[:50], quiet[:100] + ["fatal"] + quiet[:199], quiet[:100] + ["fatal"] + quiet[:198], [" "] * 99 + quiet[:1]]
+    rows = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(logs)], "id int, log string")
+    found = rows.select("id", log_snippet("log").alias("snippet"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "split(" not in plan  # arrays of lines were built anew for each use
+    got = [r.snippet for r in found.orderBy("id").collect()]
+    want = ["\n".join(logs[0]), "\n".join(logs[1][-100:]), "\n".join(logs[2][95:]), None]
+    cut = lambda text: text if text is None or len(text) <= 2000 else text[:2000] + "\n... (truncated)"
+    assert got == [cut(text) for text in want]
