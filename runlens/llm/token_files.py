@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
@@ -28,7 +29,7 @@ from runlens.llm.frames import annotate
 
 SHARD_IDS = 1 << 20
 PART_BYTES = 24 << 20
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 LETTERS_PER_CALL = 4000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe, which may belong to a word
 
@@ -80,21 +81,34 @@ class WordEncoder:
                 at = end
         return out
 
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words. A plain word is encoded once, whatever marks follow it."""
+        cores = [w.rstrip(MARKS) for w in words]
+        plain = {c for c in cores if c.isalpha() and "İ" not in c}  # this letter turns into a letter and a mark
+        other = {w[len(c):] if c in plain else w for w, c in zip(words, cores)}
+        self.known.update(self._plain(list(plain - self.known.keys())))
+        self.known.update(self._each(list(other - self.known.keys())))
+        self.known.update((w, self.known[c] + self.known[w[len(c):]]) for w, c in zip(words, cores) if c in plain and len(w) > len(c))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text and the end id."""
-        words = [(t or "").encode().lower().replace(b"\n", b" ").split(b" ") for t in texts]  # bytes fold A-Z only
-        seen = set().union(*words)
+        folded = pc.replace_substring(pc.ascii_lower(pa.array([t or "" for t in texts], pa.large_string())), "\n", " ")
+        split = pc.split_pattern(folded, " ")
+        words = split.flatten().dictionary_encode()
+        seen = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS:  # what turns up again is worth keeping
-            self.known = {w: self.known[w] for w in seen & self.known.keys()}
-        new = list(seen.difference(self.known))
-        folded = b" ".join(new).decode().split(" ")
-        cores = [w.rstrip(MARKS) for w in folded]
-        plain = {c for c in cores if c.isalpha() and "İ" not in c}  # this letter turns into a letter and a mark
-        other = {w[len(c):] if c in plain else w for w, c in zip(folded, cores)}
-        ids, rest = self._plain(list(plain)), self._each(list(other))
-        self.known.update((n, (ids[c] + rest[w[len(c):]] if len(w) > len(c) else ids[c]) if c in ids else rest[w])
-                          for n, w, c in zip(new, folded, cores))
-        return [b"".join(map(self.known.__getitem__, w)) + self.end for w in words]
+            self.known = {w: self.known[w] for w in seen if w in self.known}
+        ids = list(map(self.known.get, seen))
+        new = [i for i, found in enumerate(ids) if found is None]
+        self._learn([seen[i] for i in new])
+        for i in new:
+            ids[i] = self.known[seen[i]]
+        packed = pa.array(ids, pa.large_binary()).take(words.indices)
+        # The ids of all words lie in one buffer, in the order of the texts.
+        _, places, data = packed.buffers()
+        cuts = np.frombuffer(places, np.int64, len(packed) + 1)[split.offsets.to_numpy()].tolist()
+        data = data.to_pybytes() if data else b""
+        return [data[a:b] + self.end for a, b in zip(cuts, cuts[1:])]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int, least: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -206,7 +220,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end: int, key
         return work
 
     fields = StructType([StructField("text", BinaryType()), StructField("part", IntegerType())])
-    encoded = annotate(rows, ["text", "id"], start, fields, block_bytes=2 << 20)
+    encoded = annotate(rows, ["text", "id"], start, fields, block_bytes=8 << 20)
     first = Tokenizer.from_str(definition).get_vocab_size()
     wide = "<u2" if first <= 0xC800 else "<u4"
 

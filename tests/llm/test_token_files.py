@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-from runlens.llm.token_files import read_token_files, write_token_files
+from runlens.llm.token_files import WordEncoder, read_token_files, write_token_files
 from runlens.session import new_work_dir
 
 END = 2
@@ -33,3 +33,15 @@ def test_empty_table(spark):
     path = f"{new_work_dir(spark, 'tokens')}/files"
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), definition, path, END)
     assert read_token_files(spark.read.parquet(path), 49408).count() == 0
+
+
+def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    encoder, tokenizer, encoded = WordEncoder(definition, END), Tokenizer.from_str(definition), []
+    encoder.encode(["River stone , !"])
+    for name in ("_plain", "_each"):
+        monkeypatch.setattr(encoder, name, lambda words, run=getattr(encoder, name): encoded.extend(words) or run(words))
+    texts = ["river, stone! RIVER", "stone,", None]
+    want = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, END], encoder.dtype).tobytes() for t in texts]
+    assert encoder.encode(texts) == want
+    assert encoded == []
