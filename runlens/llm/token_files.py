@@ -15,7 +15,9 @@ of 16 bits where all symbols fit, else 32; ``sizes`` always has 32.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from runlens.llm.frames import annotate
 
 SHARD_IDS = 1 << 20
 PART_BYTES = 24 << 20
-CACHED_WORDS = 500_000
+CACHED_LETTERS = 3_500_000  # about 400,000 words; texts without spaces count as long words
 LETTERS_PER_CALL = 4000
+ONE_SPACE = str(normalizers.Replace(Regex(r"\s+"), " "))
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe, which may belong to a word
 
 
@@ -49,7 +52,28 @@ class WordEncoder:
         self.end = np.array([end], self.dtype).tobytes()
         mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.last = np.array([bool(mark) and (self.tokenizer.id_to_token(i) or "").endswith(mark) for i in range(size)])
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.known_letters = 0
+        self.letters = self._letters()
+        self.simple = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else "(?!)").fullmatch
+        self.words_only = Tokenizer(self.tokenizer.model)
+        self.words_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+    def _letters(self) -> dict[int, str]:
+        """How the model is given each Latin, Greek and Cyrillic letter, if it is given words of them whole.
+
+        The library need not normalize and split such words, which takes it as long as encoding them.
+        """
+        added = ["".join(token.content.split()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        by_letter = isinstance(normalizer, normalizers.Sequence) and all(
+            isinstance(step, (normalizers.NFC, normalizers.Lowercase)) or str(step) == ONE_SPACE for step in normalizer)
+        if not by_letter or splitter is None or any(word.isalpha() for word in added):
+            return {}
+        pieces = lambda word: [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word))]
+        given = {letter: pieces(f"a{letter}a") for letter in map(chr, range(0x530)) if letter.isalpha()}
+        given = {letter: found[0][1:-1] for letter, found in given.items() if len(found) == 1 and found[0][0] == found[0][-1] == "a"}
+        return {ord(k): v for k, v in given.items()} if pieces("".join(given)) == ["".join(given.values())] else {}
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
@@ -61,6 +85,12 @@ class WordEncoder:
         """Words of letters only: one piece each, so that its last id ends the word."""
         if not self.last.any():
             return self._each(words)
+        simple = sorted(filter(self.simple, words), key=str.isascii)  # letters are replaced faster in ASCII texts
+        others = [w for w in words if not self.simple(w)] if len(simple) < len(words) else []
+        return self._joined(simple, self.words_only, self.letters) | self._joined(others, self.tokenizer, {})
+
+    def _joined(self, words: list[str], tokenizer: Tokenizer, letters: dict[int, str]) -> dict[str, bytes]:
+        """Encode many words at a time, with their letters replaced by ``letters``."""
         groups, size = [[]], 0
         for word in words:
             if size > LETTERS_PER_CALL:
@@ -69,7 +99,8 @@ class WordEncoder:
             groups[-1].append(word)
             size += len(word)
         out = {}
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+        texts = [" ".join(group).translate(letters) for group in groups]
+        for group, found in zip(groups, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, self.dtype)
             ends = (np.flatnonzero(self.last[ids]) + 1) * self.dtype.itemsize
             if len(ends) != len(group):  # lower-casing made a mark of a letter
@@ -81,14 +112,17 @@ class WordEncoder:
                 at = end
         return out
 
-    def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words. A plain word is encoded once, whatever marks follow it."""
-        cores = [w.rstrip(MARKS) for w in words]
-        plain = {c for c in cores if c.isalpha() and "İ" not in c}  # this letter turns into a letter and a mark
-        other = {w[len(c):] if c in plain else w for w, c in zip(words, cores)}
-        self.known.update(self._plain(list(plain - self.known.keys())))
-        self.known.update(self._each(list(other - self.known.keys())))
-        self.known.update((w, self.known[c] + self.known[w[len(c):]]) for w, c in zip(words, cores) if c in plain and len(w) > len(c))
+    def _ids(self, words: list[str]) -> pa.Array:
+        """Ids of each word. New words are encoded first."""
+        ids = list(map(self.known.get, words))
+        places = [i for i, found in enumerate(ids) if found is None]
+        new = dict.fromkeys(words[i] for i in places)
+        self.known.update(self._plain([w for w in new if _is_plain(w)]))
+        self.known.update(self._each([w for w in new if not _is_plain(w)]))
+        self.known_letters += sum(map(len, new))
+        for i in places:
+            ids[i] = self.known[words[i]]
+        return pa.array(ids, pa.large_binary())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text and the end id."""
@@ -96,14 +130,14 @@ class WordEncoder:
         split = pc.split_pattern(folded, " ")
         words = split.flatten().dictionary_encode()
         seen = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > CACHED_WORDS:  # what turns up again is worth keeping
-            self.known = {w: self.known[w] for w in seen if w in self.known}
-        ids = list(map(self.known.get, seen))
-        new = [i for i, found in enumerate(ids) if found is None]
-        self._learn([seen[i] for i in new])
-        for i in new:
-            ids[i] = self.known[seen[i]]
-        packed = pa.array(ids, pa.large_binary()).take(words.indices)
+        # A plain word has the same ids whatever marks follow it, so both are looked up by themselves.
+        heads = [core if _is_plain(core := w.rstrip(MARKS)) else w for w in seen]
+        marks = [w[len(head):] for w, head in zip(seen, heads)]
+        if self.known_letters > CACHED_LETTERS:  # what turns up again is worth keeping
+            self.known = {w: self.known[w] for w in heads if w in self.known}
+            self.known_letters = sum(map(len, self.known))
+        ids = pc.binary_join_element_wise(self._ids(heads), self._ids(marks), pa.scalar(b"", pa.large_binary()))
+        packed = ids.take(words.indices)
         # The ids of all words lie in one buffer, in the order of the texts.
         _, places, data = packed.buffers()
         cuts = np.frombuffer(places, np.int64, len(packed) + 1)[split.offsets.to_numpy()].tolist()
@@ -111,6 +145,16 @@ class WordEncoder:
         return [data[a:b] + self.end for a, b in zip(cuts, cuts[1:])]
 
 
+def _is_plain(word: str) -> bool:
+    return word.isalpha() and "İ" not in word  # this letter turns into a letter and a mark
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str, end: int) -> WordEncoder:
+    """The encoder of this process. Later tasks in the same process go on with the words it knows."""
+    return WordEncoder(definition, end)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int, least: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Replace pairs by new symbols from ``first_symbol`` on, while some pair occurs ``least`` times.
 
@@ -182,7 +226,12 @@ def expand(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray, first_symb
         return np.zeros(0, np.uint32)
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = int(ends[low - 1]) if low else 0
-    out = symbols[low:high].astype(np.uint32)
+    symbols = symbols[low:high]
+    # Each distinct symbol is expanded once and then copied to all its places.
+    used = np.zeros(first_symbol + len(rules), bool)
+    used[symbols] = True
+    distinct = np.flatnonzero(used)
+    out = distinct.astype(np.uint32)
     while (made := out >= first_symbol).any():
         at = np.cumsum(1 + made) - 1 - made
         longer = np.empty(len(out) + int(made.sum()), np.uint32)
@@ -190,7 +239,14 @@ def expand(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray, first_symb
         pairs = rules[out[made] - first_symbol]
         longer[at[made]], longer[at[made] + 1] = pairs[:, 0], pairs[:, 1]
         out = longer
-    return out[start - skipped:stop - skipped]
+    lengths = _sizes(distinct, sizes, first_symbol)
+    begins = np.zeros(len(used), np.int64)
+    begins[distinct] = np.cumsum(lengths, dtype=np.int64) - lengths
+    lengths = _sizes(symbols, sizes, first_symbol)
+    shift = begins[symbols] - (np.cumsum(lengths, dtype=np.int64) - lengths)
+    places = np.repeat(shift, lengths)
+    places += np.arange(len(places))
+    return out[places[start - skipped:stop - skipped]]
 
 
 def write_token_files(docs: DataFrame, definition: str, path: str, end: int, key: str = "doc_id", text: str = "text") -> None:
@@ -210,7 +266,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, end: int, key
 
     def start():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
-        encoder = WordEncoder(definition, end)
+        encoder = word_encoder(definition, end)
         bounds = np.array(cuts, np.int64)
 
         def work(texts: list[str | None], ids: list[int | None]):
